@@ -1,0 +1,176 @@
+"""Reference SQL (DuckDB dialect) for the batch queries in ``batch.py``.
+
+Each constant states, independently of Spark, what one batch query returns
+over views named after the tables (``temperature_topic``,
+``humidity_topic``, ``probe_samples``).  The tests run them in DuckDB and
+compare the multisets with the Spark results.  Times come out as
+``TIMESTAMPTZ``; the comparison normalizes both sides to UTC.
+"""
+
+from __future__ import annotations
+
+_TIME_PATTERN = (
+    r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?"
+)
+
+
+def _parse_time(raw: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({raw}, '{_TIME_PATTERN}') THEN "
+        f"try_cast(CASE WHEN regexp_matches({raw}, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$') THEN {raw} "
+        f"ELSE {raw} || 'Z' END AS TIMESTAMPTZ) END"
+    )
+
+
+def _int32_field(json: str, field: str) -> str:
+    path = f"'$.{field}'"
+    return (
+        f"CASE WHEN json_type({json}, {path}) IN ('BIGINT', 'UBIGINT') AND "
+        f"try_cast(json_extract_string({json}, {path}) AS HUGEINT) BETWEEN -2147483648 AND 2147483647 "
+        f"THEN CAST(json_extract_string({json}, {path}) AS INTEGER) END"
+    )
+
+
+def _decoded(table: str, wire_field: str, column: str) -> str:
+    """Decoded records of one topic table, envelope columns kept."""
+    return f"""
+    SELECT topic, "partition", "offset", value, "timestamp" AS ingest_time,
+           json_extract_string(j, '$.gudang_id') AS warehouse_id,
+           {_int32_field('j', wire_field)} AS {column},
+           json_extract_string(j, '$.timestamp') AS event_time_raw
+    FROM (
+      SELECT *,
+             CASE WHEN json_valid(try(decode(value))) AND json_type(try(decode(value))) = 'OBJECT'
+                  THEN try(decode(value)) END AS j
+      FROM {table}
+    )"""
+
+
+def _readings(table: str, wire_field: str, column: str) -> str:
+    return f"""
+    SELECT topic, "partition", "offset", value, ingest_time, warehouse_id, {column},
+           event_time_raw, {_parse_time('event_time_raw')} AS event_time
+    FROM ({_decoded(table, wire_field, column)})"""
+
+
+_TEMPERATURE = _readings("temperature_topic", "suhu", "temperature")
+_HUMIDITY = _readings("humidity_topic", "kelembaban", "humidity")
+
+DECODED_TEMPERATURE_SQL = f"""
+SELECT warehouse_id, temperature, event_time, ingest_time FROM ({_TEMPERATURE})
+"""
+
+DECODED_HUMIDITY_SQL = f"""
+SELECT warehouse_id, humidity, event_time, ingest_time FROM ({_HUMIDITY})
+"""
+
+EVENT_TIMES_SQL = f"""
+SELECT topic, "partition", "offset", event_time_raw, event_time FROM ({_TEMPERATURE})
+UNION ALL
+SELECT topic, "partition", "offset", event_time_raw, event_time FROM ({_HUMIDITY})
+"""
+
+DECODE_FAILURES_SQL = f"""
+SELECT topic, "partition", "offset", value,
+       warehouse_id IS NULL AS missing_id, temperature IS NULL AS missing_value,
+       event_time IS NULL AS missing_time
+FROM ({_TEMPERATURE})
+WHERE warehouse_id IS NULL OR temperature IS NULL OR event_time IS NULL
+UNION ALL
+SELECT topic, "partition", "offset", value,
+       warehouse_id IS NULL, humidity IS NULL, event_time IS NULL
+FROM ({_HUMIDITY})
+WHERE warehouse_id IS NULL OR humidity IS NULL OR event_time IS NULL
+"""
+
+HIGH_TEMPERATURE_SQL = f"""
+SELECT warehouse_id, temperature, event_time, ingest_time FROM ({_TEMPERATURE})
+WHERE temperature > 80
+"""
+
+HIGH_HUMIDITY_SQL = f"""
+SELECT warehouse_id, humidity, event_time, ingest_time FROM ({_HUMIDITY})
+WHERE humidity > 70
+"""
+
+TEMPERATURE_MESSAGES_SQL = f"""
+SELECT warehouse_id, temperature, event_time,
+       'Gudang ' || coalesce(warehouse_id, 'None') || ': Suhu ' || CAST(temperature AS VARCHAR) || '°C' AS message
+FROM ({_TEMPERATURE}) WHERE temperature > 80
+"""
+
+HUMIDITY_MESSAGES_SQL = f"""
+SELECT warehouse_id, humidity, event_time,
+       'Gudang ' || coalesce(warehouse_id, 'None') || ': Kelembaban ' || CAST(humidity AS VARCHAR) || '%' AS message
+FROM ({_HUMIDITY}) WHERE humidity > 70
+"""
+
+ALERT_REPORT_SQL = f"""
+SELECT 'temperature' AS sensor, warehouse_id, temperature AS value,
+       coalesce(strftime(event_time AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S'), 'N/A') AS event_time_text
+FROM ({_TEMPERATURE}) WHERE temperature > 80
+UNION ALL
+SELECT 'humidity', warehouse_id, humidity,
+       coalesce(strftime(event_time AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S'), 'N/A')
+FROM ({_HUMIDITY}) WHERE humidity > 70
+"""
+
+_PAIRS = f"""
+SELECT t.warehouse_id, t.temperature, h.humidity, t.event_time
+FROM ({_TEMPERATURE}) t
+JOIN ({_HUMIDITY}) h
+  ON t.warehouse_id = h.warehouse_id
+ AND t.event_time >= h.event_time - INTERVAL 10 SECOND
+ AND t.event_time <= h.event_time + INTERVAL 10 SECOND
+"""
+
+INTERVAL_PAIRS_SQL = _PAIRS
+
+_CODE = """
+CASE WHEN temperature > 80 AND humidity > 70 THEN 'critical'
+     WHEN temperature > 80 THEN 'high_temperature'
+     WHEN humidity > 70 THEN 'high_humidity'
+     ELSE 'safe' END"""
+
+COMBINED_STATUS_SQL = f"""
+SELECT *,
+  CASE status_code
+    WHEN 'critical' THEN 'PERINGATAN KRITIS - Bahaya tinggi! Barang berisiko rusak'
+    WHEN 'high_temperature' THEN 'Suhu tinggi, kelembaban normal'
+    WHEN 'high_humidity' THEN 'Kelembaban tinggi, suhu aman'
+    ELSE 'Aman' END AS status
+FROM (SELECT *, {_CODE} AS status_code FROM ({_PAIRS}))
+"""
+
+STATUS_MESSAGES_SQL = f"""
+SELECT warehouse_id, temperature, humidity, event_time,
+  'Gudang ' || warehouse_id || ':' || chr(10) ||
+  '  - Suhu: ' || coalesce(CAST(temperature AS VARCHAR), 'None') || '°C' || chr(10) ||
+  '  - Kelembaban: ' || coalesce(CAST(humidity AS VARCHAR), 'None') || '%' || chr(10) ||
+  '  - Status: ' || status AS message
+FROM ({COMBINED_STATUS_SQL})
+"""
+
+STATUS_REPORT_SQL = f"""
+SELECT warehouse_id, temperature, humidity,
+  CASE {_CODE}
+    WHEN 'critical' THEN 'Bahaya tinggi! Barang berisiko rusak'
+    WHEN 'high_temperature' THEN 'Suhu tinggi, kelembaban normal'
+    WHEN 'high_humidity' THEN 'Kelembaban tinggi, suhu aman'
+    ELSE 'Aman' END AS status
+FROM ({_PAIRS})
+"""
+
+WIRE_TIMESTAMPS_SQL = """
+SELECT sample_id,
+  CASE WHEN sampled_at IS NULL THEN NULL
+       WHEN epoch_us(sampled_at) % 1000000 = 0
+         THEN strftime(sampled_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S')
+       ELSE strftime(sampled_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%f') END AS wire_time
+FROM probe_samples
+"""
+
+# Publishing then decoding must give back exactly the samples.
+ROUND_TRIP_SQL = """
+SELECT sensor, warehouse_id, value, sampled_at AS event_time FROM probe_samples
+"""
