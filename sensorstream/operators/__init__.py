@@ -11,6 +11,7 @@ from sensorstream.operators.decode import (
 )
 from sensorstream.operators.encode import encode_readings
 from sensorstream.operators.interval_join import interval_join
+from sensorstream.operators.lateness import late_readings
 from sensorstream.operators.reports import alert_messages, alert_report, status_messages, status_report
 
 __all__ = [
@@ -24,6 +25,7 @@ __all__ = [
     "event_times",
     "exceedances",
     "interval_join",
+    "late_readings",
     "payload_schema",
     "status_code",
     "status_messages",

@@ -155,3 +155,15 @@ def publish_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     records = publish_readings(spark, data_dir)
     decoded = ops.decode_topics(records, SENSORS)
     return decoded.select("sensor", "warehouse_id", "value", "event_time")
+
+
+def late_data(spark: SparkSession, data_dir: str, join: JoinSpec = DEFAULT_JOIN, trigger_s: float = 8.0) -> DataFrame:
+    """Readings the status stream's watermarks would drop as late.
+
+    Replays broker arrival order at the status stream's trigger interval
+    (default 8 s) and reports each reading whose event time is at or before
+    the watermark in force when it arrives.
+    """
+    return ops.late_readings(
+        readings(spark, data_dir, TEMPERATURE), readings(spark, data_dir, HUMIDITY), join, trigger_s
+    )

@@ -174,3 +174,27 @@ FROM probe_samples
 ROUND_TRIP_SQL = """
 SELECT sensor, warehouse_id, value, sampled_at AS event_time FROM probe_samples
 """
+
+# A topic read as a stream to its end returns every landed record unchanged.
+TOPIC_RECORDS_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", timestampType FROM temperature_topic
+UNION ALL
+SELECT key, value, topic, "partition", "offset", "timestamp", timestampType FROM humidity_topic
+"""
+
+# The monitor's three outputs when all input arrives in one micro-batch.
+MONITOR_OUTPUTS_SQL = f"""
+SELECT 'temperature_alert' AS output, warehouse_id, temperature, CAST(NULL AS INTEGER) AS humidity,
+       event_time, CAST(NULL AS VARCHAR) AS status_code, CAST(NULL AS VARCHAR) AS status, message
+FROM ({TEMPERATURE_MESSAGES_SQL})
+UNION ALL
+SELECT 'humidity_alert', warehouse_id, NULL, humidity, event_time, NULL, NULL, message
+FROM ({HUMIDITY_MESSAGES_SQL})
+UNION ALL
+SELECT 'combined_status', warehouse_id, temperature, humidity, event_time, status_code, status,
+  'Gudang ' || warehouse_id || ':' || chr(10) ||
+  '  - Suhu: ' || coalesce(CAST(temperature AS VARCHAR), 'None') || '°C' || chr(10) ||
+  '  - Kelembaban: ' || coalesce(CAST(humidity AS VARCHAR), 'None') || '%' || chr(10) ||
+  '  - Status: ' || status
+FROM ({COMBINED_STATUS_SQL})
+"""
