@@ -44,6 +44,21 @@ def _payload(value: Column, schema: T.StructType) -> Column:
     return F.from_json(value.cast("string"), schema)
 
 
+def _parsed_once(payload: Column) -> Column:
+    """Emit the parsed payload through a one-element ``explode``.
+
+    JSON parsing is the dominant cost of every job.  Without a barrier,
+    Catalyst pushes filters on decoded fields (a threshold, the join's
+    not-NULL keys) below the projection that parses the payload and inlines
+    the parse into each predicate, so one record is parsed once per
+    predicate and again for the output.  Filters cannot move below a
+    generator that produces the column they test, so parsing through a
+    one-element ``explode`` keeps it to one parse per record.  The array
+    always has one element (possibly NULL), so no record is dropped.
+    """
+    return F.explode(F.array(payload))
+
+
 def decode(envelopes: DataFrame, spec: SensorSpec, keep: tuple[str, ...] = ()) -> DataFrame:
     """Topic records -> ``warehouse_id, <measurement>, event_time, ingest_time``.
 
@@ -52,7 +67,7 @@ def decode(envelopes: DataFrame, spec: SensorSpec, keep: tuple[str, ...] = ()) -
     """
     parsed = envelopes.select(
         *keep,
-        _payload(F.col("value"), payload_schema(spec)).alias("_p"),
+        _parsed_once(_payload(F.col("value"), payload_schema(spec))).alias("_p"),
         F.col("timestamp").alias("ingest_time"),
     )
     return parsed.select(

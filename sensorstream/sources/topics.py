@@ -60,11 +60,13 @@ class TopicSource:
         return TopicSource("files", data_dir, f"{table}.parquet", "earliest", dict(options))
 
 
-def kafka_read_options(source: TopicSource) -> dict[str, str]:
+def kafka_read_options(source: TopicSource, min_tasks: int | None = None) -> dict[str, str]:
     """Reader options for a Kafka subscription.
 
     Missing offsets (retention deleted them, or the topic was recreated) do
-    not fail the query: ``failOnDataLoss`` is off.
+    not fail the query: ``failOnDataLoss`` is off.  ``min_tasks`` sets
+    ``minPartitions`` so that a topic with few partitions is still read (and
+    its JSON decoded) by at least that many tasks per micro-batch.
     """
     options = {
         "kafka.bootstrap.servers": source.location,
@@ -72,6 +74,8 @@ def kafka_read_options(source: TopicSource) -> dict[str, str]:
         "startingOffsets": source.starting,
         "failOnDataLoss": "false",
     }
+    if min_tasks:
+        options["minPartitions"] = str(min_tasks)
     options.update(source.options)
     return options
 
@@ -91,7 +95,7 @@ def read_topic(spark: SparkSession, source: TopicSource, streaming: bool = True)
     read of what the topic holds now.
     """
     if source.kind == "kafka":
-        options = kafka_read_options(source)
+        options = kafka_read_options(source, spark.sparkContext.defaultParallelism)
         if streaming:
             df = spark.readStream.format("kafka").options(**options).load()
         else:
@@ -106,6 +110,23 @@ def read_topic(spark: SparkSession, source: TopicSource, streaming: bool = True)
     raise ValueError(f"unknown topic source kind: {source.kind!r}")
 
 
+def spread_small_scan(records: DataFrame, min_tasks: int | None = None) -> DataFrame:
+    """Spread a batch scan that yields fewer tasks than the cluster has cores.
+
+    Decoding JSON is CPU-bound, so it should run on every core.  A large
+    topic dump has many files and row groups and scans in many tasks; then
+    nothing changes.  A dump held in a handful of row groups would decode
+    in a handful of tasks, so it is hash-partitioned by record position
+    ``(partition, offset)`` first: a deterministic spread, safe to recompute
+    after a lost executor.
+    """
+    target = min_tasks or records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() >= target:
+        return records
+    return records.repartition(target, "partition", "offset")
+
+
 def read_topic_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Batch read of a landed topic table ``<data_dir>/<table>.parquet``."""
-    return spark.read.schema(ENVELOPE_SCHEMA).parquet(table_path(data_dir, table))
+    records = spark.read.schema(ENVELOPE_SCHEMA).parquet(table_path(data_dir, table))
+    return spread_small_scan(records)
