@@ -1,7 +1,8 @@
 """Shared fixtures: one local Spark session and the test data folders.
 
-The folder holding the ``sf0.001``, ``sf0.01`` and ``sf0.1`` data sets is
-read from the ``TEST_DATA_DIR`` environment variable.
+The folder holding the ``sf0.001``, ``sf0.01`` and ``sf0.1`` data sets (and
+``odd``, small tables with NULLs, repeated rows and repeated keys) is read
+from the ``TEST_DATA_DIR`` environment variable.
 """
 
 from __future__ import annotations
@@ -15,10 +16,7 @@ from sensorstream.session import build_session
 
 
 def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
@@ -28,7 +26,7 @@ def spark():
         master="local[4]",
         app_name="sensorstream-tests",
         shuffle_partitions=8,
-        extra={"spark.checkpoint.dir": os.path.join(scratch, "checkpoints")},
+        extra={"spark.checkpoint.dir": os.path.join(scratch, "shared")},
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
@@ -45,6 +43,11 @@ def medium_dir() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return os.path.join(data_root(), "odd")
+
+
 @pytest.fixture
 def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="sensorstream-case-")
