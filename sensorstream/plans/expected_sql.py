@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the batch queries in ``batch.py``.
+"""Expected results of the queries, stated as SQL (DuckDB dialect).
 
 Each constant states, independently of Spark, what one batch query returns
 over views named after the tables (``temperature_topic``,

@@ -1,4 +1,4 @@
-"""Multiset comparison of Spark results with DuckDB reference SQL."""
+"""Multiset comparison of Spark results with expected SQL run in DuckDB."""
 
 from __future__ import annotations
 
