@@ -19,13 +19,24 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(
     master: str = "local[*]",
     app_name: str = "sensorstream",
     shuffle_partitions: int | None = None,
     extra: dict[str, str] | None = None,
+    rocksdb_state: bool = False,
 ) -> SparkSession:
-    """Create (or reuse) a session configured the way the jobs expect."""
+    """Create (or reuse) a session configured the way the jobs expect.
+
+    ``shuffle_partitions`` also fixes the number of state partitions of the
+    status stream's join when its checkpoint is first created; a live
+    deployment sizes it for the largest expected state.  ``rocksdb_state``
+    keeps streaming join state in RocksDB instead of the JVM heap, the
+    choice for large state.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -37,6 +48,8 @@ def build_session(
     )
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if rocksdb_state:
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()

@@ -6,7 +6,7 @@ give the same DataFrame schema, so every operator works on either, batch or
 streaming.
 """
 
-from sensorstream.sources.sinks import BatchSink, publish, read_sink
+from sensorstream.sources.sinks import BatchSink, publish, publish_stream, read_sink
 from sensorstream.sources.topics import (
     ENVELOPE_SCHEMA,
     TopicSource,
@@ -21,6 +21,7 @@ __all__ = [
     "TopicSource",
     "kafka_read_options",
     "publish",
+    "publish_stream",
     "read_sink",
     "read_topic",
     "read_topic_table",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 
 class BatchSink:
@@ -68,3 +69,25 @@ def publish(records: DataFrame, target: str, kafka_servers: str | None = None) -
         records.write.format("kafka").option("kafka.bootstrap.servers", kafka_servers).save()
         return
     records.write.mode("append").partitionBy("topic").parquet(target)
+
+
+def publish_stream(
+    records: DataFrame,
+    target: str,
+    checkpoint: str,
+    kafka_servers: str | None = None,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Continuously publish a stream of records (``topic``, ``key``, ``value``).
+
+    To Kafka when ``kafka_servers`` is given (each record to the topic in its
+    ``topic`` column), otherwise to Parquet files under ``target`` with one
+    ``topic=<name>`` folder per topic.  The checkpoint makes the file output
+    exactly once; Kafka delivery is at least once, as Kafka's sink is.
+    """
+    writer = records.writeStream.option("checkpointLocation", checkpoint).outputMode("append")
+    if trigger:
+        writer = writer.trigger(**trigger)
+    if kafka_servers:
+        return writer.format("kafka").option("kafka.bootstrap.servers", kafka_servers).start()
+    return writer.format("parquet").partitionBy("topic").start(target)

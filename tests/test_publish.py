@@ -71,3 +71,22 @@ def test_publish_writes_a_folder_per_topic(spark, scratch_dir):
     again = spark.read.parquet(target)
     assert again.count() == 5
     assert again.where(F.col("key").isNotNull()).count() == 0
+
+
+def test_publish_stream_writes_each_record_once(spark, odd_dir, scratch_dir):
+    from sensorstream.sources.sinks import publish_stream
+
+    samples_dir = os.path.join(scratch_dir, "samples")
+    batch.probe_samples(spark, odd_dir).write.parquet(samples_dir)
+    schema = spark.read.parquet(samples_dir).schema
+    stream = spark.readStream.schema(schema).parquet(samples_dir)
+    query = publish_stream(
+        ops.encode_readings(stream),
+        os.path.join(scratch_dir, "out"),
+        os.path.join(scratch_dir, "cp"),
+        trigger={"availableNow": True},
+    )
+    query.awaitTermination()
+    assert query.exception() is None
+    out = spark.read.parquet(os.path.join(scratch_dir, "out"))
+    assert out.count() == batch.probe_samples(spark, odd_dir).count()
