@@ -12,7 +12,14 @@ from sensorstream.operators.decode import (
 from sensorstream.operators.encode import encode_readings
 from sensorstream.operators.interval_join import interval_join
 from sensorstream.operators.lateness import late_readings
-from sensorstream.operators.reports import alert_messages, alert_report, status_messages, status_report
+from sensorstream.operators.quality import repeated_deliveries
+from sensorstream.operators.reports import (
+    alert_messages,
+    alert_report,
+    status_counts,
+    status_messages,
+    status_report,
+)
 
 __all__ = [
     "alert_messages",
@@ -27,6 +34,8 @@ __all__ = [
     "interval_join",
     "late_readings",
     "payload_schema",
+    "repeated_deliveries",
+    "status_counts",
     "status_code",
     "status_messages",
     "status_report",

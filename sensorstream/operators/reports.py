@@ -76,3 +76,28 @@ def status_report(
     t, h = temperature_spec.column, humidity_spec.column
     code = status_code(F.col(t), F.col(h), temperature_spec, humidity_spec)
     return pairs.select("warehouse_id", t, h, status_label(code, labels).alias("status"))
+
+
+def status_counts(
+    statuses: DataFrame,
+    bucket: str = "1 hour",
+) -> DataFrame:
+    """Per warehouse and event-time bucket, how many pairs had each status.
+
+    Output: ``warehouse_id, window_start, pairs, critical, high_temperature,
+    high_humidity, safe, critical_share``.  Partial aggregation runs before
+    the shuffle, so a busy warehouse sends one row per bucket and task.
+    """
+    window = F.window("event_time", bucket)
+    code = F.col("status_code")
+    return (
+        statuses.groupBy("warehouse_id", window.start.alias("window_start"))
+        .agg(
+            F.count(F.lit(1)).alias("pairs"),
+            F.count(F.when(code == "critical", 1)).alias("critical"),
+            F.count(F.when(code == "high_temperature", 1)).alias("high_temperature"),
+            F.count(F.when(code == "high_humidity", 1)).alias("high_humidity"),
+            F.count(F.when(code == "safe", 1)).alias("safe"),
+        )
+        .withColumn("critical_share", F.col("critical") / F.col("pairs"))
+    )

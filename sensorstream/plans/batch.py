@@ -167,3 +167,17 @@ def late_data(spark: SparkSession, data_dir: str, join: JoinSpec = DEFAULT_JOIN,
     return ops.late_readings(
         readings(spark, data_dir, TEMPERATURE), readings(spark, data_dir, HUMIDITY), join, trigger_s
     )
+
+
+# -- operations reports -----------------------------------------------------
+
+
+def status_by_hour(spark: SparkSession, data_dir: str, join: JoinSpec = DEFAULT_JOIN) -> DataFrame:
+    """Hourly per-warehouse counts of each status among matched pairs."""
+    return ops.status_counts(combined_status(spark, data_dir, join), "1 hour")
+
+
+def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payloads landed more than once on either topic: retries and replays."""
+    parts = [ops.repeated_deliveries(topic_records(spark, data_dir, spec)) for spec in SENSORS]
+    return parts[0].unionByName(parts[1])

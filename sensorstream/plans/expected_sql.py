@@ -198,3 +198,34 @@ SELECT 'combined_status', warehouse_id, temperature, humidity, event_time, statu
   '  - Status: ' || status
 FROM ({COMBINED_STATUS_SQL})
 """
+
+# Hourly status counts per warehouse over all matched pairs.
+STATUS_BY_HOUR_SQL = f"""
+SELECT warehouse_id, time_bucket(INTERVAL 1 HOUR, event_time) AS window_start,
+       count(*) AS pairs,
+       count(*) FILTER (WHERE status_code = 'critical') AS critical,
+       count(*) FILTER (WHERE status_code = 'high_temperature') AS high_temperature,
+       count(*) FILTER (WHERE status_code = 'high_humidity') AS high_humidity,
+       count(*) FILTER (WHERE status_code = 'safe') AS safe,
+       count(*) FILTER (WHERE status_code = 'critical') / count(*) AS critical_share
+FROM ({COMBINED_STATUS_SQL})
+GROUP BY 1, 2
+"""
+
+# Payloads landed more than once, per topic.
+REPEATED_DELIVERIES_SQL = """
+WITH landed AS (
+  SELECT topic, value, "partition", "offset", "timestamp" FROM temperature_topic
+  UNION ALL
+  SELECT topic, value, "partition", "offset", "timestamp" FROM humidity_topic
+)
+SELECT topic, value, count(*) AS records,
+       count(DISTINCT ("partition", "offset")) AS positions,
+       count(DISTINCT ("partition", "offset")) - 1 AS retries,
+       count(*) - count(DISTINCT ("partition", "offset")) AS replays,
+       min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM landed
+WHERE value IS NOT NULL
+GROUP BY topic, value
+HAVING count(*) > 1
+"""
