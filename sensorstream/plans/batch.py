@@ -157,15 +157,29 @@ def publish_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select("sensor", "warehouse_id", "value", "event_time")
 
 
-def late_data(spark: SparkSession, data_dir: str, join: JoinSpec = DEFAULT_JOIN, trigger_s: float = 8.0) -> DataFrame:
-    """Readings the status stream's watermarks would drop as late.
+def late_data(
+    spark: SparkSession,
+    data_dir: str,
+    join: JoinSpec = DEFAULT_JOIN,
+    trigger_s: float = 8.0,
+    cutoff_lag: int = 1,
+) -> DataFrame:
+    """Readings the status stream's watermarks drop as late.
 
     Replays broker arrival order at the status stream's trigger interval
     (default 8 s) and reports each reading whose event time is at or before
-    the watermark in force when it arrives.
+    the late-input cutoff of its micro-batch.  With the default
+    ``cutoff_lag=1`` that is Spark's own rule (the watermark of the
+    micro-batch before), so the report names exactly the readings a live run
+    drops; ``cutoff_lag=0`` uses the watermark in force and lists every
+    reading that may be dropped.
     """
     return ops.late_readings(
-        readings(spark, data_dir, TEMPERATURE), readings(spark, data_dir, HUMIDITY), join, trigger_s
+        readings(spark, data_dir, TEMPERATURE),
+        readings(spark, data_dir, HUMIDITY),
+        join,
+        trigger_s,
+        cutoff_lag=cutoff_lag,
     )
 
 
