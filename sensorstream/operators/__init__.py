@@ -13,6 +13,7 @@ from sensorstream.operators.encode import encode_readings
 from sensorstream.operators.interval_join import interval_join
 from sensorstream.operators.lateness import late_readings
 from sensorstream.operators.quality import repeated_deliveries
+from sensorstream.operators.silence import silent_gaps
 from sensorstream.operators.reports import (
     alert_messages,
     alert_report,
@@ -35,6 +36,7 @@ __all__ = [
     "late_readings",
     "payload_schema",
     "repeated_deliveries",
+    "silent_gaps",
     "status_counts",
     "status_code",
     "status_messages",

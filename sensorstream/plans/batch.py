@@ -195,3 +195,13 @@ def repeated_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payloads landed more than once on either topic: retries and replays."""
     parts = [ops.repeated_deliveries(topic_records(spark, data_dir, spec)) for spec in SENSORS]
     return parts[0].unionByName(parts[1])
+
+
+def sensor_silence(spark: SparkSession, data_dir: str, min_gap_s: float = 300.0) -> DataFrame:
+    """Gaps of more than ``min_gap_s`` (default 5 minutes) in each warehouse's feeds."""
+    use_utc(spark)
+    parts = [
+        readings(spark, data_dir, spec).select(F.lit(spec.name).alias("sensor"), "warehouse_id", "event_time")
+        for spec in SENSORS
+    ]
+    return ops.silent_gaps(parts[0].unionByName(parts[1]), min_gap_s)

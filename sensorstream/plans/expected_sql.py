@@ -229,3 +229,23 @@ WHERE value IS NOT NULL
 GROUP BY topic, value
 HAVING count(*) > 1
 """
+
+# Gaps of more than five minutes between consecutive readings of a feed.
+SENSOR_SILENCE_SQL = f"""
+WITH points AS (
+  SELECT 'temperature' AS sensor, warehouse_id, event_time FROM ({_TEMPERATURE})
+  WHERE warehouse_id IS NOT NULL AND event_time IS NOT NULL
+  UNION ALL
+  SELECT 'humidity', warehouse_id, event_time FROM ({_HUMIDITY})
+  WHERE warehouse_id IS NOT NULL AND event_time IS NOT NULL
+), ordered AS (
+  SELECT sensor, warehouse_id,
+         lag(event_time) OVER (PARTITION BY sensor, warehouse_id ORDER BY event_time) AS gap_start,
+         event_time AS gap_end
+  FROM points
+)
+SELECT sensor, warehouse_id, gap_start, gap_end,
+       (epoch_us(gap_end) - epoch_us(gap_start)) / 1000000.0 AS gap_seconds
+FROM ordered
+WHERE gap_start IS NOT NULL AND epoch_us(gap_end) - epoch_us(gap_start) > 300000000
+"""
