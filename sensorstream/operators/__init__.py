@@ -10,6 +10,7 @@ from sensorstream.operators.decode import (
     payload_schema,
 )
 from sensorstream.operators.encode import encode_readings
+from sensorstream.operators.episodes import alert_runs
 from sensorstream.operators.interval_join import interval_join
 from sensorstream.operators.lateness import late_readings
 from sensorstream.operators.quality import repeated_deliveries
@@ -25,6 +26,7 @@ from sensorstream.operators.reports import (
 __all__ = [
     "alert_messages",
     "alert_report",
+    "alert_runs",
     "classify",
     "decode",
     "decode_failures",

@@ -205,3 +205,16 @@ def sensor_silence(spark: SparkSession, data_dir: str, min_gap_s: float = 300.0)
         for spec in SENSORS
     ]
     return ops.silent_gaps(parts[0].unionByName(parts[1]), min_gap_s)
+
+
+def alert_episodes(spark: SparkSession, data_dir: str, max_gap_s: float = 60.0) -> DataFrame:
+    """Runs of consecutive alerting readings per warehouse and sensor."""
+    use_utc(spark)
+    parts = [
+        readings(spark, data_dir, spec).select(
+            F.lit(spec.name).alias("sensor"), "warehouse_id", F.col(spec.column).alias("value"), "event_time"
+        )
+        for spec in SENSORS
+    ]
+    thresholds = {spec.name: spec.threshold for spec in SENSORS}
+    return ops.alert_runs(parts[0].unionByName(parts[1]), thresholds, max_gap_s)

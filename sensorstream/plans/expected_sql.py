@@ -249,3 +249,34 @@ SELECT sensor, warehouse_id, gap_start, gap_end,
 FROM ordered
 WHERE gap_start IS NOT NULL AND epoch_us(gap_end) - epoch_us(gap_start) > 300000000
 """
+
+# Runs of consecutive alerting readings (neighbours at most 60 s apart).
+ALERT_EPISODES_SQL = f"""
+WITH points AS (
+  SELECT 'temperature' AS sensor, warehouse_id, temperature AS value, event_time, temperature > 80 AS alert
+  FROM ({_TEMPERATURE})
+  WHERE warehouse_id IS NOT NULL AND event_time IS NOT NULL AND temperature IS NOT NULL
+  UNION ALL
+  SELECT 'humidity', warehouse_id, humidity, event_time, humidity > 70
+  FROM ({_HUMIDITY})
+  WHERE warehouse_id IS NOT NULL AND event_time IS NOT NULL AND humidity IS NOT NULL
+), ordered AS (
+  SELECT *, lag(event_time) OVER w AS prev_time, lag(alert) OVER w AS prev_alert
+  FROM points
+  WINDOW w AS (PARTITION BY sensor, warehouse_id ORDER BY event_time, alert DESC, value)
+), flagged AS (
+  SELECT *,
+    CASE WHEN alert AND (prev_time IS NULL OR NOT prev_alert
+                         OR epoch_us(event_time) - epoch_us(prev_time) > 60000000) THEN 1 ELSE 0 END AS is_start
+  FROM ordered
+), numbered AS (
+  SELECT *, sum(is_start) OVER (PARTITION BY sensor, warehouse_id ORDER BY event_time, alert DESC, value
+                                ROWS UNBOUNDED PRECEDING) AS episode
+  FROM flagged
+)
+SELECT sensor, warehouse_id, min(event_time) AS start_time, max(event_time) AS end_time,
+       count(*) AS readings, max(value) AS peak_value
+FROM numbered
+WHERE alert
+GROUP BY sensor, warehouse_id, episode
+"""
