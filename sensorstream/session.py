@@ -23,7 +23,7 @@ ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSta
 
 
 def build_session(
-    master: str = "local[*]",
+    master: str | None = "local[*]",
     app_name: str = "sensorstream",
     shuffle_partitions: int | None = None,
     extra: dict[str, str] | None = None,
@@ -31,15 +31,19 @@ def build_session(
 ) -> SparkSession:
     """Create (or reuse) a session configured the way the jobs expect.
 
+    ``master=None`` keeps the master chosen by the launcher (spark-submit).
+
     ``shuffle_partitions`` also fixes the number of state partitions of the
     status stream's join when its checkpoint is first created; a live
     deployment sizes it for the largest expected state.  ``rocksdb_state``
     keeps streaming join state in RocksDB instead of the JVM heap, the
     choice for large state.
     """
+    builder = SparkSession.builder
+    if master:
+        builder = builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
