@@ -16,7 +16,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -86,6 +86,19 @@ def shared_root(spark: SparkSession) -> str:
     )
 
 
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared root and read it back.
+
+    For an intermediate result that several later steps read: they then
+    read the written table instead of each recomputing (and re-parsing) its
+    whole lineage, and a lost executor costs a re-read, not a recompute.
+    Runs one Spark job when called.
+    """
+    path = new_run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint`` write under the shared root; return the folder."""
     current = spark.sparkContext.getCheckpointDir()
