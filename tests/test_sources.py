@@ -45,3 +45,21 @@ def test_landed_topic_reads_whole_table(spark, odd_dir):
     source = TopicSource.landed_table(odd_dir, "temperature_topic.parquet".removesuffix(".parquet"))
     df = read_topic(spark, source, streaming=False)
     assert df.count() == pq.ParquetFile(f"{odd_dir}/temperature_topic.parquet").metadata.num_rows
+
+
+def test_trigger_options():
+    from sensorstream.streaming.jobs import trigger_options
+
+    assert trigger_options(5) == {"processingTime": "5 seconds"}
+    assert trigger_options(0.5) == {"processingTime": "0.5 seconds"}
+    assert trigger_options(8, available_now=True) == {"availableNow": True}
+    assert trigger_options(None) == {}
+
+
+def test_monitor_defaults():
+    from sensorstream.specs import MonitorSpec
+
+    spec = MonitorSpec()
+    assert spec.triggers_s == {"temperature_alert": 5.0, "humidity_alert": 6.0, "combined_status": 8.0}
+    assert (spec.join.tolerance_s, spec.join.watermark_s) == (10.0, 10.0)
+    assert (spec.temperature.threshold, spec.humidity.threshold) == (80, 70)
