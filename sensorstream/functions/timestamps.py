@@ -50,3 +50,12 @@ def wire_time(ts: Column) -> Column:
 def report_time(ts: Column) -> Column:
     """TIMESTAMP -> ``yyyy-MM-dd HH:mm:ss`` (fraction cut off) or ``N/A``."""
     return F.coalesce(F.date_format(ts, REPORT_FORMAT), F.lit("N/A"))
+
+
+def slice_start(micros: Column, width_us: int) -> Column:
+    """Start (in epoch microseconds) of the ``width_us``-wide slice holding ``micros``.
+
+    Slices are aligned to the epoch and computed in exact integer
+    arithmetic, also before 1970; slice starts order like the slices.
+    """
+    return micros - F.pmod(micros, F.lit(width_us))

@@ -37,6 +37,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorstream.functions.timestamps import slice_start
 from sensorstream.specs import DEFAULT_JOIN, HUMIDITY, TEMPERATURE, JoinSpec, SensorSpec
 
 KEY = "warehouse_id"
@@ -49,19 +50,16 @@ def _interval_literal(micros: int) -> Column:
 
 
 def time_bucket(ts: Column, width_us: int) -> Column:
-    """Index of the ``width_us``-wide time bucket that ``ts`` falls in."""
-    micros = F.unix_micros(ts)
-    return ((micros - F.pmod(micros, F.lit(width_us))) / F.lit(width_us)).cast("bigint")
+    """Start (epoch microseconds) of the ``width_us``-wide bucket ``ts`` falls in."""
+    return slice_start(F.unix_micros(ts), width_us)
 
 
 def band_buckets(ts: Column, tolerance_us: int, width_us: int) -> Column:
-    """Array of the bucket indexes that ``[ts - tol, ts + tol]`` touches."""
+    """Starts of the buckets that ``[ts - tol, ts + tol]`` touches."""
     micros = F.unix_micros(ts)
-    low = micros - F.lit(tolerance_us)
-    high = micros + F.lit(tolerance_us)
-    first = ((low - F.pmod(low, F.lit(width_us))) / F.lit(width_us)).cast("bigint")
-    last = ((high - F.pmod(high, F.lit(width_us))) / F.lit(width_us)).cast("bigint")
-    return F.sequence(first, last)
+    first = slice_start(micros - F.lit(tolerance_us), width_us)
+    last = slice_start(micros + F.lit(tolerance_us), width_us)
+    return F.sequence(first, last, F.lit(width_us).cast("bigint"))
 
 
 def interval_join(
