@@ -62,6 +62,33 @@ def band_buckets(ts: Column, tolerance_us: int, width_us: int) -> Column:
     return F.sequence(first, last, F.lit(width_us).cast("bigint"))
 
 
+def _ways(key: Column, hot: dict[str, int]) -> Column:
+    ways = None
+    for name, count in hot.items():
+        value = F.lit(max(1, int(count)))
+        ways = F.when(key == name, value) if ways is None else ways.when(key == name, value)
+    return ways.otherwise(F.lit(1))
+
+
+def _split_hot_keys(
+    temperature: DataFrame, left: DataFrame, right: DataFrame, condition: Column, hot: dict[str, int]
+) -> tuple[DataFrame, DataFrame, Column]:
+    """Spread each busy warehouse over several join keys.
+
+    A temperature reading goes to one of ``n`` splits, chosen by a hash of
+    the whole reading (deterministic, so a recomputed task sends it to the
+    same split); a humidity reading is copied to all ``n`` splits.  Each
+    pair still meets exactly once: in the split of its temperature reading.
+    Other warehouses keep a single split.
+    """
+    left = left.withColumn("t_split", F.pmod(F.col("t_spread"), _ways(F.col("t_key"), hot))).drop("t_spread")
+    count = _ways(F.col("h_key"), hot)
+    right = right.withColumn(
+        "h_split", F.explode(F.sequence(F.lit(0).cast("bigint"), (count - 1).cast("bigint")))
+    )
+    return left, right, condition & (F.col("t_split") == F.col("h_split"))
+
+
 def interval_join(
     temperature: DataFrame,
     humidity: DataFrame,
@@ -85,6 +112,7 @@ def interval_join(
         F.col(t_col).alias("t_value"),
         F.col(TIME).alias("t_time"),
         time_bucket(F.col(TIME), width).alias("t_bucket"),
+        *([F.xxhash64(*[F.col(c) for c in temperature.columns]).alias("t_spread")] if join.hot_keys else []),
     ).where(F.col("t_key").isNotNull() & F.col("t_time").isNotNull())
 
     right = humidity.select(
@@ -101,6 +129,8 @@ def interval_join(
         & (F.col("t_time") >= F.col("h_time") - band)
         & (F.col("t_time") <= F.col("h_time") + band)
     )
+    if join.hot_keys:
+        left, right, condition = _split_hot_keys(temperature, left, right, condition, dict(join.hot_keys))
     return left.join(right, condition, "inner").select(
         F.col("t_key").alias(KEY),
         F.col("t_value").alias(t_col),

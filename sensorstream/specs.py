@@ -121,11 +121,18 @@ class JoinSpec:
                    a reading is dropped as late
     bucket_s       width of the time buckets used as an extra join key;
                    ``None`` means twice the tolerance
+    hot_keys       warehouses known to be busy, each with the number of
+                   ways to split it: ``(("GD-0001", 8),)``.  A busy
+                   warehouse's temperature readings are spread over that
+                   many join keys and its humidity readings copied to each,
+                   so one time bucket of it is worked on by that many tasks
+                   (and, in a stream, held in that many state keys).
     """
 
     tolerance_s: float = 10.0
     watermark_s: float = 10.0
     bucket_s: float | None = None
+    hot_keys: tuple[tuple[str, int], ...] = ()
 
     @property
     def tolerance_us(self) -> int:

@@ -73,7 +73,15 @@ def test_ids_are_exact_text(spark):
 
 @pytest.mark.parametrize(
     "join",
-    [JoinSpec(), JoinSpec(bucket_s=3.0), JoinSpec(bucket_s=50.0), JoinSpec(tolerance_s=0.0), JoinSpec(tolerance_s=2.5)],
+    [
+        JoinSpec(),
+        JoinSpec(bucket_s=3.0),
+        JoinSpec(bucket_s=50.0),
+        JoinSpec(tolerance_s=0.0),
+        JoinSpec(tolerance_s=2.5),
+        JoinSpec(hot_keys=(("A", 4), ("B", 1))),
+        JoinSpec(bucket_s=3.0, hot_keys=(("C", 3),)),
+    ],
 )
 def test_bucketed_join_equals_definition(spark, join):
     rng = random.Random(7)
@@ -110,3 +118,15 @@ def test_join_on_odd_tables_equals_plain_join(spark, odd_dir):
     )
     assert bucketed.count() == plain.count()
     assert bucketed.exceptAll(plain).count() == 0
+
+
+def test_hot_key_is_spread_over_splits(spark):
+    temps = [("A", v, at(v / 1000)) for v in range(400)] + [("B", 1, at(0))]
+    hums = [("A", 1, at(0.2)), ("B", 2, at(0.1))]
+    join = JoinSpec(hot_keys=(("A", 4),))
+    assert joined(spark, temps, hums, join) == brute_force(temps, hums, join.tolerance_s)
+    t = spark.createDataFrame(temps, T_SCHEMA)
+    plan = ops.interval_join(t, spark.createDataFrame(hums, H_SCHEMA), join)._jdf.queryExecution()
+    assert "t_split" in plan.optimizedPlan().toString()
+    spread = t.select(F.pmod(F.xxhash64(*[F.col(c) for c in t.columns]), F.lit(4)).alias("s")).distinct()
+    assert spread.count() == 4

@@ -151,3 +151,11 @@ def test_monitor_outputs_equal_batch_queries(spark, odd_dir):
         "warehouse_id", "temperature", "humidity", "event_time", "status_code", "status"
     )
     assert spark_rows(status) == spark_rows(batch.combined_status(spark, odd_dir))
+
+
+def test_stream_join_with_split_hot_warehouse(spark, odd_dir):
+    from sensorstream.specs import JoinSpec
+
+    spec = MonitorSpec(join=JoinSpec(hot_keys=(("GD-0001", 4), ("GD-0002", 2))))
+    got = streams.interval_join_stream(spark, odd_dir, spec)
+    assert spark_rows(got) == spark_rows(batch.interval_join(spark, odd_dir))
