@@ -14,7 +14,7 @@ import sys
 from sensorstream.plans import batch
 from sensorstream.session import build_session
 from sensorstream.sources.topics import TopicSource
-from sensorstream.specs import HUMIDITY, TEMPERATURE, MonitorSpec
+from sensorstream.specs import HUMIDITY, TEMPERATURE, JoinSpec, MonitorSpec
 from sensorstream.streaming.monitor import start_fresh_monitor, start_monitor
 
 # Batch reports that can be written from the command line.
@@ -55,14 +55,23 @@ def _sources(args) -> tuple[TopicSource, TopicSource]:
     )
 
 
+def _hot_keys(values: list[str]) -> list[tuple[str, int]]:
+    keys = []
+    for value in values:
+        name, _, ways = value.rpartition(":")
+        keys.append((name, int(ways)))
+    return keys
+
+
 def run_monitor(args) -> int:
     spark = build_session(master=args.master, rocksdb_state=args.rocksdb)
     temperature, humidity = _sources(args)
     if args.fresh:
         monitor = start_fresh_monitor(spark, temperature, humidity, args.checkpoints)
     else:
+        spec = MonitorSpec(join=JoinSpec(hot_keys=tuple(_hot_keys(args.hot))))
         monitor = start_monitor(
-            spark, temperature, humidity, args.checkpoints, args.output, MonitorSpec(), available_now=args.drain
+            spark, temperature, humidity, args.checkpoints, args.output, spec, available_now=args.drain
         )
     try:
         monitor.wait()
@@ -94,6 +103,9 @@ def main(argv: list[str] | None = None) -> int:
     monitor.add_argument("--drain", action="store_true", help="process what is available, then stop")
     monitor.add_argument("--fresh", action="store_true", help="new checkpoint each launch, newest records")
     monitor.add_argument("--rocksdb", action="store_true", help="keep join state in RocksDB")
+    monitor.add_argument(
+        "--hot", action="append", default=[], metavar="WAREHOUSE:WAYS", help="split a busy warehouse's join keys"
+    )
     monitor.set_defaults(run=run_monitor)
 
     report = commands.add_parser("report", help="write one batch report as Parquet")

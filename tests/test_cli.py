@@ -25,3 +25,9 @@ def test_monitor_drains_landed_topics(spark, small_dir, scratch_dir):
 def test_monitor_needs_output_unless_fresh():
     with pytest.raises(SystemExit):
         main(["monitor", "--kafka", "broker:9092", "--checkpoints", "/unused"])
+
+
+def test_hot_key_arguments():
+    from sensorstream.__main__ import _hot_keys
+
+    assert _hot_keys(["GD-0001:8", "a:b:2"]) == [("GD-0001", 8), ("a:b", 2)]
