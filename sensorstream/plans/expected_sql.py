@@ -245,7 +245,7 @@ WITH points AS (
   FROM points
 )
 SELECT sensor, warehouse_id, gap_start, gap_end,
-       (epoch_us(gap_end) - epoch_us(gap_start)) / 1000000.0 AS gap_seconds
+       CAST(epoch_us(gap_end) - epoch_us(gap_start) AS DOUBLE) / 1000000 AS gap_seconds
 FROM ordered
 WHERE gap_start IS NOT NULL AND epoch_us(gap_end) - epoch_us(gap_start) > 300000000
 """

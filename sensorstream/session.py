@@ -99,16 +99,6 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` write under the shared root; return the folder."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    folder = f"{shared_root(spark)}/rdd-checkpoints"
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
-
-
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the shared root for one run."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
