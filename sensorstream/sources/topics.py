@@ -120,8 +120,13 @@ def spread_small_scan(records: DataFrame, min_tasks: int | None = None) -> DataF
     ``(partition, offset)`` first: a deterministic spread, safe to recompute
     after a lost executor.
     """
-    target = min_tasks or records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() >= target:
+    try:
+        target = min_tasks or records.sparkSession.sparkContext.defaultParallelism
+        tasks = records.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return records
+    if tasks >= target:
         return records
     return records.repartition(target, "partition", "offset")
 
