@@ -78,12 +78,16 @@ def shared_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if master.startswith("local"):
-        return tempfile.mkdtemp(prefix="sensorstream-")
-    raise ValueError(
-        "spark.checkpoint.dir is not set; name a folder shared by all nodes"
-    )
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        if context.applicationId not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[context.applicationId] = tempfile.mkdtemp(prefix="sensorstream-")
+        return _LOCAL_ROOTS[context.applicationId]
+    raise ValueError("spark.checkpoint.dir is not set; name a folder shared by all nodes")
+
+
+# One temporary root per local application that names no shared folder.
+_LOCAL_ROOTS: dict[str, str] = {}
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
