@@ -90,3 +90,28 @@ def test_publish_stream_writes_each_record_once(spark, odd_dir, scratch_dir):
     assert query.exception() is None
     out = spark.read.parquet(os.path.join(scratch_dir, "out"))
     assert out.count() == batch.probe_samples(spark, odd_dir).count()
+
+
+def test_published_folder_reads_back_as_a_topic(spark, odd_dir, scratch_dir):
+    from sensorstream.sources.topics import TopicSource, read_topic
+    from sensorstream.specs import HUMIDITY, TEMPERATURE
+    from sensorstream.streaming.jobs import start_job, trigger_options
+
+    target = os.path.join(scratch_dir, "published")
+    publish(batch.publish_readings(spark, odd_dir), target)
+    samples = batch.probe_samples(spark, odd_dir)
+    for spec in (TEMPERATURE, HUMIDITY):
+        source = TopicSource.files(os.path.join(target, f"topic={spec.topic}"))
+        decoded = ops.decode(read_topic(spark, source), spec).select(
+            "warehouse_id", F.col(spec.column).alias("value"), "event_time"
+        )
+        out = os.path.join(scratch_dir, f"out-{spec.name}")
+        query = start_job(decoded, out, os.path.join(scratch_dir, f"cp-{spec.name}"), trigger_options(available_now=True))
+        query.awaitTermination()
+        assert query.exception() is None
+        got = spark.read.parquet(out).select("warehouse_id", "value", "event_time")
+        want = samples.where(F.col("sensor") == spec.name).select(
+            "warehouse_id", "value", F.col("sampled_at").alias("event_time")
+        )
+        assert got.count() == want.count()
+        assert got.exceptAll(want).count() == 0
