@@ -159,3 +159,24 @@ def test_stream_join_with_split_hot_warehouse(spark, odd_dir):
     spec = MonitorSpec(join=JoinSpec(hot_keys=(("GD-0001", 4), ("GD-0002", 2))))
     got = streams.interval_join_stream(spark, odd_dir, spec)
     assert spark_rows(got) == spark_rows(batch.interval_join(spark, odd_dir))
+
+
+def test_monitor_stop_stops_all_queries(spark, odd_dir, scratch_dir):
+    monitor = start_monitor(
+        spark,
+        TopicSource.landed_table(odd_dir, "temperature_topic"),
+        TopicSource.landed_table(odd_dir, "humidity_topic"),
+        checkpoint_root=f"{scratch_dir}/cp",
+        output_root=f"{scratch_dir}/out",
+        spec=MonitorSpec(triggers_s={"temperature_alert": 0.5, "humidity_alert": 0.5, "combined_status": 0.5}),
+    )
+    assert sorted(os.listdir(f"{scratch_dir}/cp")) == ["combined_status", "humidity_alert", "temperature_alert"]
+    for query in monitor.queries.values():
+        query.processAllAvailable()
+    assert monitor.wait(timeout_s=1) is False
+    monitor.stop()
+    assert monitor.wait(timeout_s=30) is True
+    assert not any(q.isActive for q in monitor.queries.values())
+    assert monitor.read().where(F.col("output") == "temperature_alert").count() == (
+        batch.temperature_messages(spark, odd_dir).count()
+    )
