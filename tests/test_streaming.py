@@ -180,3 +180,18 @@ def test_monitor_stop_stops_all_queries(spark, odd_dir, scratch_dir):
     assert monitor.read().where(F.col("output") == "temperature_alert").count() == (
         batch.temperature_messages(spark, odd_dir).count()
     )
+
+
+def test_monitor_progress_summary(spark, odd_dir, scratch_dir):
+    monitor = streams.run_monitor_to_end(
+        spark,
+        TopicSource.landed_table(odd_dir, "temperature_topic"),
+        TopicSource.landed_table(odd_dir, "humidity_topic"),
+        f"{scratch_dir}/run",
+    )
+    summary = monitor.progress()
+    records = spark.read.parquet(f"{odd_dir}/temperature_topic.parquet").count()
+    assert summary["temperature_alert"]["input_rows"] == records
+    assert summary["combined_status"]["batches"] >= 1
+    assert summary["combined_status"]["dropped_late"] == 0
+    assert summary["temperature_alert"]["state_rows"] == 0
