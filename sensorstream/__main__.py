@@ -37,6 +37,7 @@ REPORTS = {
     "alert_episodes": batch.alert_episodes,
     "sensor_silence": batch.sensor_silence,
     "repeated_deliveries": batch.repeated_deliveries,
+    "clock_skew": batch.clock_skew,
     "publish_readings": batch.publish_readings,
     "wire_timestamp": batch.wire_timestamp,
 }

@@ -13,7 +13,7 @@ from sensorstream.operators.encode import encode_readings
 from sensorstream.operators.episodes import alert_runs
 from sensorstream.operators.interval_join import interval_join
 from sensorstream.operators.lateness import late_readings
-from sensorstream.operators.quality import repeated_deliveries
+from sensorstream.operators.quality import clocks_ahead, repeated_deliveries
 from sensorstream.operators.silence import silent_gaps
 from sensorstream.operators.reports import (
     alert_messages,
@@ -28,6 +28,7 @@ __all__ = [
     "alert_report",
     "alert_runs",
     "classify",
+    "clocks_ahead",
     "decode",
     "decode_failures",
     "decode_topics",

@@ -218,3 +218,19 @@ def alert_episodes(spark: SparkSession, data_dir: str, max_gap_s: float = 60.0)
     ]
     thresholds = {spec.name: spec.threshold for spec in SENSORS}
     return ops.alert_runs(parts[0].unionByName(parts[1]), thresholds, max_gap_s)
+
+
+def clock_skew(spark: SparkSession, data_dir: str, max_ahead_s: float = 60.0) -> DataFrame:
+    """Readings of both topics whose event time is ahead of their broker time by over a minute."""
+    use_utc(spark)
+    parts = [
+        readings(spark, data_dir, spec).select(
+            F.lit(spec.name).alias("sensor"),
+            "warehouse_id",
+            F.col(spec.column).alias("value"),
+            "event_time",
+            "ingest_time",
+        )
+        for spec in SENSORS
+    ]
+    return ops.clocks_ahead(parts[0].unionByName(parts[1]), max_ahead_s)

@@ -280,3 +280,15 @@ FROM numbered
 WHERE alert
 GROUP BY sensor, warehouse_id, episode
 """
+
+# Readings stamped more than a minute after their broker time.
+CLOCK_SKEW_SQL = f"""
+SELECT sensor, warehouse_id, value, event_time, ingest_time,
+       CAST(epoch_us(event_time) - epoch_us(ingest_time) AS DOUBLE) / 1000000 AS ahead_seconds
+FROM (
+  SELECT 'temperature' AS sensor, warehouse_id, temperature AS value, event_time, ingest_time FROM ({_TEMPERATURE})
+  UNION ALL
+  SELECT 'humidity', warehouse_id, humidity, event_time, ingest_time FROM ({_HUMIDITY})
+)
+WHERE epoch_us(event_time) - epoch_us(ingest_time) > 60000000
+"""
