@@ -5,6 +5,11 @@ job with an ``availableNow`` trigger (everything that has landed, then
 stop) into a fresh run folder under the session's shared root, and returns
 the sink's contents as a batch DataFrame.  The jobs are the same ones the
 live monitor runs on processing-time triggers; only the trigger differs.
+
+Extra keyword arguments are file source options; ``maxFilesPerTrigger``
+(or ``maxBytesPerTrigger``) bounds each micro-batch of a large backlog, so
+the status join's state holds one micro-batch and its band at a time
+instead of the whole backlog.
 """
 
 from __future__ import annotations
@@ -38,14 +43,19 @@ def _finish(query) -> None:
         raise error
 
 
-def topic_source(spark: SparkSession, data_dir: str, sensors: tuple[SensorSpec, ...] = (TEMPERATURE, HUMIDITY)) -> DataFrame:
+def topic_source(
+    spark: SparkSession,
+    data_dir: str,
+    sensors: tuple[SensorSpec, ...] = (TEMPERATURE, HUMIDITY),
+    **options: str,
+) -> DataFrame:
     """Every record of the chosen topics, read as a stream to its end.
 
     Records pass through unchanged (envelope columns and types) into a
     Parquet file sink, whose commit log makes each record land once.
     """
     run = new_run_folder(spark, "topic-source")
-    streams = [read_topic(spark, landed_source(data_dir, spec)) for spec in sensors]
+    streams = [read_topic(spark, landed_source(data_dir, spec, **options)) for spec in sensors]
     records = streams[0]
     for other in streams[1:]:
         records = records.unionByName(other)
@@ -59,31 +69,33 @@ def topic_source(spark: SparkSession, data_dir: str, sensors: tuple[SensorSpec,
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{run}/output")
 
 
-def _alert_run(spark: SparkSession, data_dir: str, spec: SensorSpec, name: str) -> DataFrame:
+def _alert_run(spark: SparkSession, data_dir: str, spec: SensorSpec, name: str, options: dict) -> DataFrame:
     use_utc(spark)
     run = new_run_folder(spark, name)
-    rows = alert_stream(read_topic(spark, landed_source(data_dir, spec)), spec)
+    rows = alert_stream(read_topic(spark, landed_source(data_dir, spec, **options)), spec)
     _finish(start_job(rows, f"{run}/output", f"{run}/checkpoint", trigger_options(available_now=True)))
     return read_sink(spark, f"{run}/output", alert_sink_schema(spec.column))
 
 
-def temperature_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def temperature_alert_stream(spark: SparkSession, data_dir: str, **options: str) -> DataFrame:
     """Temperature alert messages, stamped with batch id and write time."""
-    return _alert_run(spark, data_dir, TEMPERATURE, "temperature-alert-stream")
+    return _alert_run(spark, data_dir, TEMPERATURE, "temperature-alert-stream", options)
 
 
-def humidity_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def humidity_alert_stream(spark: SparkSession, data_dir: str, **options: str) -> DataFrame:
     """Humidity alert messages, stamped with batch id and write time."""
-    return _alert_run(spark, data_dir, HUMIDITY, "humidity-alert-stream")
+    return _alert_run(spark, data_dir, HUMIDITY, "humidity-alert-stream", options)
 
 
-def combined_status_stream(spark: SparkSession, data_dir: str, spec: MonitorSpec = MonitorSpec()) -> DataFrame:
+def combined_status_stream(
+    spark: SparkSession, data_dir: str, spec: MonitorSpec = MonitorSpec(), **options: str
+) -> DataFrame:
     """Labelled pairs from the watermarked stream join, with status messages."""
     use_utc(spark)
     run = new_run_folder(spark, "combined-status-stream")
     rows = status_stream(
-        read_topic(spark, landed_source(data_dir, spec.temperature)),
-        read_topic(spark, landed_source(data_dir, spec.humidity)),
+        read_topic(spark, landed_source(data_dir, spec.temperature, **options)),
+        read_topic(spark, landed_source(data_dir, spec.humidity, **options)),
         spec,
         spec.labels,
     )
@@ -91,13 +103,15 @@ def combined_status_stream(spark: SparkSession, data_dir: str, spec: MonitorSpec
     return read_sink(spark, f"{run}/output", STATUS_SINK_SCHEMA)
 
 
-def interval_join_stream(spark: SparkSession, data_dir: str, spec: MonitorSpec = MonitorSpec()) -> DataFrame:
+def interval_join_stream(
+    spark: SparkSession, data_dir: str, spec: MonitorSpec = MonitorSpec(), **options: str
+) -> DataFrame:
     """Pairs from the watermarked stream-stream interval join."""
     use_utc(spark)
     run = new_run_folder(spark, "interval-join-stream")
     rows = pair_stream(
-        read_topic(spark, landed_source(data_dir, spec.temperature)),
-        read_topic(spark, landed_source(data_dir, spec.humidity)),
+        read_topic(spark, landed_source(data_dir, spec.temperature, **options)),
+        read_topic(spark, landed_source(data_dir, spec.humidity, **options)),
         spec,
     )
     _finish(start_job(rows, f"{run}/output", f"{run}/checkpoint", trigger_options(available_now=True)))
@@ -125,11 +139,17 @@ def run_monitor_to_end(
     return monitor
 
 
-def warehouse_monitor(spark: SparkSession, data_dir: str, spec: MonitorSpec = MonitorSpec()) -> DataFrame:
+def warehouse_monitor(
+    spark: SparkSession, data_dir: str, spec: MonitorSpec = MonitorSpec(), **options: str
+) -> DataFrame:
     """All three monitor outputs after a catch-up run over the landed topics."""
     run = new_run_folder(spark, "warehouse-monitor")
     monitor = run_monitor_to_end(
-        spark, landed_source(data_dir, spec.temperature), landed_source(data_dir, spec.humidity), run, spec
+        spark,
+        landed_source(data_dir, spec.temperature, **options),
+        landed_source(data_dir, spec.humidity, **options),
+        run,
+        spec,
     )
     return monitor.read()
 
