@@ -38,6 +38,7 @@ REPORTS = {
     "sensor_silence": batch.sensor_silence,
     "repeated_deliveries": batch.repeated_deliveries,
     "clock_skew": batch.clock_skew,
+    "late_pairs": batch.late_pairs,
     "publish_readings": batch.publish_readings,
     "wire_timestamp": batch.wire_timestamp,
 }

@@ -12,7 +12,7 @@ from sensorstream.operators.decode import (
 from sensorstream.operators.encode import encode_readings
 from sensorstream.operators.episodes import alert_runs
 from sensorstream.operators.interval_join import interval_join
-from sensorstream.operators.lateness import late_readings
+from sensorstream.operators.lateness import flag_late, late_readings, lost_pairs
 from sensorstream.operators.quality import clocks_ahead, repeated_deliveries
 from sensorstream.operators.silence import silent_gaps
 from sensorstream.operators.reports import (
@@ -36,7 +36,9 @@ __all__ = [
     "event_times",
     "exceedances",
     "interval_join",
+    "flag_late",
     "late_readings",
+    "lost_pairs",
     "payload_schema",
     "repeated_deliveries",
     "silent_gaps",

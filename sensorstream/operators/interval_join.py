@@ -95,13 +95,16 @@ def interval_join(
     join: JoinSpec = DEFAULT_JOIN,
     temperature_spec: SensorSpec = TEMPERATURE,
     humidity_spec: SensorSpec = HUMIDITY,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Pair readings of the same warehouse at most ``join.tolerance_s`` apart.
 
     Inputs are decoded readings (``warehouse_id``, measurement,
     ``event_time``), batch or streaming.  Output: ``warehouse_id``,
     temperature, humidity and the temperature reading's ``event_time``.
-    Readings with a NULL id or time never pair.
+    Readings with a NULL id or time never pair.  Each column named in
+    ``carry`` is taken from both inputs and output as
+    ``<measurement>_<column>`` (for example ``temperature_late``).
     """
     tol = join.tolerance_us
     width = join.bucket_us
@@ -113,6 +116,7 @@ def interval_join(
         F.col(TIME).alias("t_time"),
         time_bucket(F.col(TIME), width).alias("t_bucket"),
         *([F.xxhash64(*[F.col(c) for c in temperature.columns]).alias("t_spread")] if join.hot_keys else []),
+        *[F.col(c).alias(f"t_carry_{c}") for c in carry],
     ).where(F.col("t_key").isNotNull() & F.col("t_time").isNotNull())
 
     right = humidity.select(
@@ -120,6 +124,7 @@ def interval_join(
         F.col(h_col).alias("h_value"),
         F.col(TIME).alias("h_time"),
         F.explode(band_buckets(F.col(TIME), tol, width)).alias("h_bucket"),
+        *[F.col(c).alias(f"h_carry_{c}") for c in carry],
     ).where(F.col("h_key").isNotNull() & F.col("h_time").isNotNull())
 
     band = _interval_literal(tol)
@@ -136,4 +141,6 @@ def interval_join(
         F.col("t_value").alias(t_col),
         F.col("h_value").alias(h_col),
         F.col("t_time").alias(TIME),
+        *[F.col(f"t_carry_{c}").alias(f"{t_col}_{c}") for c in carry],
+        *[F.col(f"h_carry_{c}").alias(f"{h_col}_{c}") for c in carry],
     )

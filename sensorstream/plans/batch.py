@@ -234,3 +234,18 @@ def clock_skew(spark: SparkSession, data_dir: str, max_ahead_s: float = 60.0) ->
         for spec in SENSORS
     ]
     return ops.clocks_ahead(parts[0].unionByName(parts[1]), max_ahead_s)
+
+
+def late_pairs(
+    spark: SparkSession,
+    data_dir: str,
+    join: JoinSpec = DEFAULT_JOIN,
+    trigger_s: float = 8.0,
+    cutoff_lag: int = 1,
+) -> DataFrame:
+    """Per warehouse and hour, matched pairs and how many the status stream loses to lateness."""
+    flagged = ops.flag_late(
+        readings(spark, data_dir, TEMPERATURE), readings(spark, data_dir, HUMIDITY), join, trigger_s,
+        cutoff_lag=cutoff_lag,
+    )
+    return ops.lost_pairs(flagged, join)

@@ -292,3 +292,49 @@ FROM (
 )
 WHERE epoch_us(event_time) - epoch_us(ingest_time) > 60000000
 """
+
+# Pairs per warehouse and hour, and how many of them the status stream loses
+# because a reading arrived at or before the cutoff of its 8 s micro-batch
+# (the watermark of the micro-batch before, 10 s delay, lesser of the inputs
+# that have delivered, never moving back).
+LATE_PAIRS_SQL = f"""
+WITH r AS (
+  SELECT 'temperature' AS sensor, warehouse_id, temperature AS value, event_time, ingest_time FROM ({_TEMPERATURE})
+  UNION ALL
+  SELECT 'humidity', warehouse_id, humidity, event_time, ingest_time FROM ({_HUMIDITY})
+), rb AS (
+  SELECT *, epoch_us(ingest_time) - ((epoch_us(ingest_time) % 8000000) + 8000000) % 8000000 AS batch FROM r
+), pb AS (
+  SELECT batch,
+         max(CASE WHEN sensor = 'temperature' THEN epoch_us(event_time) END) AS t_max,
+         max(CASE WHEN sensor = 'humidity' THEN epoch_us(event_time) END) AS h_max
+  FROM rb WHERE event_time IS NOT NULL GROUP BY batch
+), seen AS (
+  SELECT batch,
+         max(t_max) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS t_seen,
+         max(h_max) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS h_seen
+  FROM pb
+), cand AS (
+  SELECT batch,
+         CASE WHEN t_seen IS NULL THEN h_seen WHEN h_seen IS NULL THEN t_seen
+              ELSE least(t_seen, h_seen) END - 10000000 AS raw
+  FROM seen
+), marks AS (
+  SELECT batch, max(raw) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm FROM cand
+), flagged AS (
+  SELECT rb.*, coalesce(m.wm IS NOT NULL AND rb.event_time IS NOT NULL AND epoch_us(rb.event_time) <= m.wm, false) AS late
+  FROM rb LEFT JOIN marks m USING (batch)
+), pairs AS (
+  SELECT t.warehouse_id, t.event_time, t.late OR h.late AS lost
+  FROM flagged t JOIN flagged h
+    ON t.sensor = 'temperature' AND h.sensor = 'humidity'
+   AND t.warehouse_id = h.warehouse_id
+   AND t.event_time >= h.event_time - INTERVAL 10 SECOND
+   AND t.event_time <= h.event_time + INTERVAL 10 SECOND
+)
+SELECT warehouse_id, time_bucket(INTERVAL 1 HOUR, event_time) AS window_start,
+       count(*) AS pairs, count(*) FILTER (WHERE lost) AS lost_pairs,
+       count(*) FILTER (WHERE lost) / count(*) AS lost_share
+FROM pairs
+GROUP BY 1, 2
+"""
