@@ -17,3 +17,22 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
+
+from sensorstream.session import build_session
+from sensorstream.sources.topics import TopicSource
+from sensorstream.specs import HUMIDITY, TEMPERATURE, JoinSpec, MonitorSpec, SensorSpec
+from sensorstream.streaming.monitor import Monitor, MonitorFailed, start_fresh_monitor, start_monitor
+
+__all__ = [
+    "HUMIDITY",
+    "TEMPERATURE",
+    "JoinSpec",
+    "Monitor",
+    "MonitorFailed",
+    "MonitorSpec",
+    "SensorSpec",
+    "TopicSource",
+    "build_session",
+    "start_fresh_monitor",
+    "start_monitor",
+]
