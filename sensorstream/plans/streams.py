@@ -21,7 +21,14 @@ from sensorstream.session import new_run_folder, use_utc
 from sensorstream.sources.sinks import read_sink
 from sensorstream.sources.topics import ENVELOPE_SCHEMA, TopicSource, read_topic
 from sensorstream.specs import HUMIDITY, TEMPERATURE, MonitorSpec, SensorSpec
-from sensorstream.streaming.jobs import alert_stream, pair_stream, start_job, status_stream, trigger_options
+from sensorstream.streaming.jobs import (
+    alert_stream,
+    pair_stream,
+    start_job,
+    state_partitions,
+    status_stream,
+    trigger_options,
+)
 from sensorstream.streaming.monitor import (
     PAIR_SINK_SCHEMA,
     STATUS_SINK_SCHEMA,
@@ -99,7 +106,15 @@ def combined_status_stream(
         spec,
         spec.labels,
     )
-    _finish(start_job(rows, f"{run}/output", f"{run}/checkpoint", trigger_options(available_now=True)))
+    _finish(
+        start_job(
+            rows,
+            f"{run}/output",
+            f"{run}/checkpoint",
+            trigger_options(available_now=True),
+            state_partitions=state_partitions(spark, spec),
+        )
+    )
     return read_sink(spark, f"{run}/output", STATUS_SINK_SCHEMA)
 
 
@@ -114,7 +129,15 @@ def interval_join_stream(
         read_topic(spark, landed_source(data_dir, spec.humidity, **options)),
         spec,
     )
-    _finish(start_job(rows, f"{run}/output", f"{run}/checkpoint", trigger_options(available_now=True)))
+    _finish(
+        start_job(
+            rows,
+            f"{run}/output",
+            f"{run}/checkpoint",
+            trigger_options(available_now=True),
+            state_partitions=state_partitions(spark, spec),
+        )
+    )
     return read_sink(spark, f"{run}/output", PAIR_SINK_SCHEMA).select(*PAIR_SINK_SCHEMA.fieldNames())
 
 

@@ -150,12 +150,19 @@ DEFAULT_JOIN = JoinSpec()
 
 @dataclass(frozen=True)
 class MonitorSpec:
-    """All tunable parameters of the three-output monitor."""
+    """All tunable parameters of the three-output monitor.
+
+    ``state_partitions`` is the number of state partitions of the status
+    join, fixed when its checkpoint is created; ``None`` takes the
+    cluster's default parallelism (its total cores), so state is spread
+    over every core rather than a fixed 200 partitions.
+    """
 
     temperature: SensorSpec = TEMPERATURE
     humidity: SensorSpec = HUMIDITY
     join: JoinSpec = DEFAULT_JOIN
     labels: StatusLabels = LONG_LABELS
+    state_partitions: int | None = None
     triggers_s: dict[str, float] = field(
         default_factory=lambda: {
             "temperature_alert": 5.0,

@@ -16,7 +16,7 @@ the exactly-once micro-batch sink, a checkpoint and a trigger.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -95,18 +95,30 @@ def status_stream(
     )
 
 
+def state_partitions(spark: SparkSession, spec: MonitorSpec) -> int:
+    """State partitions for the status join: the spec's, or the cluster's cores."""
+    return spec.state_partitions or spark.sparkContext.defaultParallelism
+
+
 def start_job(
     rows: DataFrame,
     sink_path: str,
     checkpoint: str,
     trigger: dict,
     name: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start one streaming query writing ``rows`` through a ``BatchSink``.
 
     The checkpoint folder records source progress, watermarks and state, so
     a restart on the same folder resumes where the last committed batch
     ended.
+
+    ``state_partitions`` sets the number of state partitions of a stateful
+    query (the status join) when its checkpoint is created; Spark reads it
+    from ``spark.sql.shuffle.partitions`` at start, so the session value is
+    set for the start only and restored.  A checkpoint that exists keeps the
+    number it was created with.
     """
     writer = (
         rows.writeStream.outputMode("append")
@@ -117,4 +129,12 @@ def start_job(
         writer = writer.trigger(**trigger)
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    if not state_partitions:
+        return writer.start()
+    conf = rows.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
