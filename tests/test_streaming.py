@@ -65,7 +65,8 @@ def test_alert_stream_equals_batch_over_many_micro_batches(spark, odd_dir, scrat
 def test_alert_stream_restart_changes_nothing(spark, odd_dir, scratch_dir):
     landing = os.path.join(scratch_dir, "landing")
     records = spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{odd_dir}/temperature_topic.parquet")
-    first = F.col("offset") % 2 == 0
+    middle = records.select(F.percentile_approx("timestamp", 0.5).alias("m")).first().m
+    first = F.col("timestamp") <= F.lit(middle)
     records.where(first).write.mode("append").parquet(landing)
     source = TopicSource.files(landing)
     for _ in range(2):
