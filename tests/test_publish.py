@@ -18,6 +18,7 @@ SAMPLE_SCHEMA = "sample_id long, warehouse_id string, sensor string, value int,
 
 def _samples(spark):
     t0 = dt.datetime(2024, 3, 4)
+    # Readings made up for the test, with odd ids and NULLs.
     rows = [
         (1, "GD-0001", "temperature", 85, t0),
         (2, "GD-0001", "temperature", 85, t0),
