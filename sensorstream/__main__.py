@@ -39,6 +39,7 @@ REPORTS = {
     "repeated_deliveries": batch.repeated_deliveries,
     "clock_skew": batch.clock_skew,
     "late_pairs": batch.late_pairs,
+    "warehouse_daily": batch.warehouse_daily,
     "publish_readings": batch.publish_readings,
     "wire_timestamp": batch.wire_timestamp,
 }

@@ -18,6 +18,7 @@ from sensorstream.operators.silence import silent_gaps
 from sensorstream.operators.reports import (
     alert_messages,
     alert_report,
+    daily_summary,
     status_counts,
     status_messages,
     status_report,
@@ -29,6 +30,7 @@ __all__ = [
     "alert_runs",
     "classify",
     "clocks_ahead",
+    "daily_summary",
     "decode",
     "decode_failures",
     "decode_topics",

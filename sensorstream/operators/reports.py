@@ -101,3 +101,36 @@ def status_counts(
         )
         .withColumn("critical_share", F.col("critical") / F.col("pairs"))
     )
+
+
+def daily_summary(
+    readings: DataFrame,
+    statuses: DataFrame,
+    thresholds: dict[str, int],
+) -> DataFrame:
+    """Per warehouse and UTC day of event time: readings, alerts and critical pairs.
+
+    ``readings``: ``sensor, warehouse_id, value, event_time`` for every
+    sensor; ``statuses``: classified pairs.  Readings without an id or time
+    are left out.  Output: ``warehouse_id, day``, then for each sensor
+    ``<sensor>_readings`` and ``<sensor>_alerts``, then ``critical_pairs``.
+    Both inputs aggregate partially before their shuffle; the two small
+    aggregates are joined on (warehouse, day).
+    """
+    dated = readings.where(F.col("warehouse_id").isNotNull() & F.col("event_time").isNotNull()).withColumn(
+        "day", F.to_date("event_time")
+    )
+    counts = []
+    for name, limit in thresholds.items():
+        own = F.col("sensor") == name
+        counts.append(F.count(F.when(own, 1)).alias(f"{name}_readings"))
+        counts.append(F.count(F.when(own & (F.col("value") > F.lit(limit)), 1)).alias(f"{name}_alerts"))
+    per_day = dated.groupBy("warehouse_id", "day").agg(*counts)
+    critical = (
+        statuses.where(F.col("status_code") == "critical")
+        .groupBy("warehouse_id", F.to_date("event_time").alias("day"))
+        .agg(F.count(F.lit(1)).alias("critical_pairs"))
+    )
+    return per_day.join(critical, ["warehouse_id", "day"], "left").withColumn(
+        "critical_pairs", F.coalesce(F.col("critical_pairs"), F.lit(0).cast("bigint"))
+    )

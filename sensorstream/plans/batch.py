@@ -249,3 +249,16 @@ def late_pairs(
         cutoff_lag=cutoff_lag,
     )
     return ops.lost_pairs(flagged, join)
+
+
+def warehouse_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per warehouse and day: readings and alerts of each sensor, and critical pairs."""
+    use_utc(spark)
+    parts = [
+        readings(spark, data_dir, spec).select(
+            F.lit(spec.name).alias("sensor"), "warehouse_id", F.col(spec.column).alias("value"), "event_time"
+        )
+        for spec in SENSORS
+    ]
+    thresholds = {spec.name: spec.threshold for spec in SENSORS}
+    return ops.daily_summary(parts[0].unionByName(parts[1]), combined_status(spark, data_dir), thresholds)

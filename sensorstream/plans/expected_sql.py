@@ -338,3 +338,26 @@ SELECT warehouse_id, time_bucket(INTERVAL 1 HOUR, event_time) AS window_start,
 FROM pairs
 GROUP BY 1, 2
 """
+
+# Daily readings, alerts and critical pairs per warehouse (UTC days).
+WAREHOUSE_DAILY_SQL = f"""
+WITH r AS (
+  SELECT 'temperature' AS sensor, warehouse_id, temperature AS value, event_time FROM ({_TEMPERATURE})
+  UNION ALL
+  SELECT 'humidity', warehouse_id, humidity, event_time FROM ({_HUMIDITY})
+), per_day AS (
+  SELECT warehouse_id, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day,
+         count(*) FILTER (WHERE sensor = 'temperature') AS temperature_readings,
+         count(*) FILTER (WHERE sensor = 'temperature' AND value > 80) AS temperature_alerts,
+         count(*) FILTER (WHERE sensor = 'humidity') AS humidity_readings,
+         count(*) FILTER (WHERE sensor = 'humidity' AND value > 70) AS humidity_alerts
+  FROM r WHERE warehouse_id IS NOT NULL AND event_time IS NOT NULL
+  GROUP BY 1, 2
+), critical AS (
+  SELECT warehouse_id, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS critical_pairs
+  FROM ({COMBINED_STATUS_SQL}) WHERE status_code = 'critical' GROUP BY 1, 2
+)
+SELECT p.warehouse_id, p.day, temperature_readings, temperature_alerts, humidity_readings, humidity_alerts,
+       coalesce(c.critical_pairs, 0) AS critical_pairs
+FROM per_day p LEFT JOIN critical c USING (warehouse_id, day)
+"""
