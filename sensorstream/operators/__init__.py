@@ -14,7 +14,7 @@ from sensorstream.operators.episodes import alert_runs
 from sensorstream.operators.interval_join import interval_join
 from sensorstream.operators.lateness import flag_late, late_readings, lost_pairs
 from sensorstream.operators.quality import clocks_ahead, repeated_deliveries
-from sensorstream.operators.silence import silent_gaps
+from sensorstream.operators.silence import silent_gaps, silent_minutes_by_day
 from sensorstream.operators.reports import (
     alert_messages,
     alert_report,
@@ -44,6 +44,7 @@ __all__ = [
     "payload_schema",
     "repeated_deliveries",
     "silent_gaps",
+    "silent_minutes_by_day",
     "status_counts",
     "status_code",
     "status_messages",

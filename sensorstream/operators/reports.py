@@ -107,13 +107,17 @@ def daily_summary(
     readings: DataFrame,
     statuses: DataFrame,
     thresholds: dict[str, int],
+    silence: DataFrame | None = None,
 ) -> DataFrame:
     """Per warehouse and UTC day of event time: readings, alerts and critical pairs.
 
     ``readings``: ``sensor, warehouse_id, value, event_time`` for every
     sensor; ``statuses``: classified pairs.  Readings without an id or time
     are left out.  Output: ``warehouse_id, day``, then for each sensor
-    ``<sensor>_readings`` and ``<sensor>_alerts``, then ``critical_pairs``.
+    ``<sensor>_readings`` and ``<sensor>_alerts``, then ``critical_pairs``;
+    with ``silence`` (``silent_minutes_by_day`` output) also
+    ``<sensor>_silent_minutes``, and days that were silent throughout
+    appear with zero readings.
     Both inputs aggregate partially before their shuffle; the two small
     aggregates are joined on (warehouse, day).
     """
@@ -131,6 +135,16 @@ def daily_summary(
         .groupBy("warehouse_id", F.to_date("event_time").alias("day"))
         .agg(F.count(F.lit(1)).alias("critical_pairs"))
     )
-    return per_day.join(critical, ["warehouse_id", "day"], "left").withColumn(
+    summary = per_day.join(critical, ["warehouse_id", "day"], "left").withColumn(
         "critical_pairs", F.coalesce(F.col("critical_pairs"), F.lit(0).cast("bigint"))
     )
+    if silence is None:
+        return summary
+    quiet = silence.groupBy("warehouse_id", "day").agg(
+        *[F.sum(F.when(F.col("sensor") == name, F.col("silent_minutes"))).alias(f"{name}_silent_minutes")
+          for name in thresholds]
+    )
+    joined = summary.join(quiet, ["warehouse_id", "day"], "full")
+    zero_counts = {c: 0 for c in summary.columns if c not in ("warehouse_id", "day")}
+    zero_minutes = {f"{name}_silent_minutes": 0.0 for name in thresholds}
+    return joined.fillna({**zero_counts, **zero_minutes})

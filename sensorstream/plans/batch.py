@@ -252,7 +252,7 @@ def late_pairs(
 
 
 def warehouse_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per warehouse and day: readings and alerts of each sensor, and critical pairs."""
+    """Per warehouse and day: readings, alerts and silent minutes of each sensor, and critical pairs."""
     use_utc(spark)
     parts = [
         readings(spark, data_dir, spec).select(
@@ -261,4 +261,6 @@ def warehouse_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         for spec in SENSORS
     ]
     thresholds = {spec.name: spec.threshold for spec in SENSORS}
-    return ops.daily_summary(parts[0].unionByName(parts[1]), combined_status(spark, data_dir), thresholds)
+    both = parts[0].unionByName(parts[1])
+    silence = ops.silent_minutes_by_day(ops.silent_gaps(both.drop("value")))
+    return ops.daily_summary(both, combined_status(spark, data_dir), thresholds, silence)

@@ -339,7 +339,9 @@ FROM pairs
 GROUP BY 1, 2
 """
 
-# Daily readings, alerts and critical pairs per warehouse (UTC days).
+# Daily readings, alerts, critical pairs and silent minutes per warehouse
+# (UTC days; silence is time inside gaps of more than five minutes between
+# consecutive readings of a feed, split at day borders).
 WAREHOUSE_DAILY_SQL = f"""
 WITH r AS (
   SELECT 'temperature' AS sensor, warehouse_id, temperature AS value, event_time FROM ({_TEMPERATURE})
@@ -356,8 +358,32 @@ WITH r AS (
 ), critical AS (
   SELECT warehouse_id, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS critical_pairs
   FROM ({COMBINED_STATUS_SQL}) WHERE status_code = 'critical' GROUP BY 1, 2
+), gaps AS ({SENSOR_SILENCE_SQL}
+), gap_days AS (
+  SELECT sensor, warehouse_id, gap_start, gap_end,
+         unnest(generate_series(CAST(gap_start AT TIME ZONE 'UTC' AS DATE),
+                                CAST(gap_end AT TIME ZONE 'UTC' AS DATE), INTERVAL 1 DAY)) AS day_start
+  FROM gaps
+), quiet AS (
+  SELECT warehouse_id, CAST(day_start AS DATE) AS day,
+         sum(CASE WHEN sensor = 'temperature' THEN overlap END) / 60000000.0 AS temperature_silent_minutes,
+         sum(CASE WHEN sensor = 'humidity' THEN overlap END) / 60000000.0 AS humidity_silent_minutes
+  FROM (
+    SELECT *, least(epoch_us(gap_end), epoch_us(day_start + INTERVAL 1 DAY))
+              - greatest(epoch_us(gap_start), epoch_us(day_start)) AS overlap
+    FROM gap_days
+  ) WHERE overlap > 0
+  GROUP BY 1, 2
 )
-SELECT p.warehouse_id, p.day, temperature_readings, temperature_alerts, humidity_readings, humidity_alerts,
-       coalesce(c.critical_pairs, 0) AS critical_pairs
-FROM per_day p LEFT JOIN critical c USING (warehouse_id, day)
+SELECT coalesce(p.warehouse_id, q.warehouse_id) AS warehouse_id, coalesce(p.day, q.day) AS day,
+       coalesce(temperature_readings, 0) AS temperature_readings,
+       coalesce(temperature_alerts, 0) AS temperature_alerts,
+       coalesce(humidity_readings, 0) AS humidity_readings,
+       coalesce(humidity_alerts, 0) AS humidity_alerts,
+       coalesce(c.critical_pairs, 0) AS critical_pairs,
+       CAST(coalesce(q.temperature_silent_minutes, 0) AS DOUBLE) AS temperature_silent_minutes,
+       CAST(coalesce(q.humidity_silent_minutes, 0) AS DOUBLE) AS humidity_silent_minutes
+FROM per_day p
+LEFT JOIN critical c USING (warehouse_id, day)
+FULL OUTER JOIN quiet q ON p.warehouse_id = q.warehouse_id AND p.day = q.day
 """
