@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sensorstream import operators as ops
 from sensorstream.functions.timestamps import wire_time
-from sensorstream.session import table_path, use_utc
+from sensorstream.session import materialize, table_path, use_utc
 from sensorstream.sources.topics import read_topic_table
 from sensorstream.specs import (
     DEFAULT_JOIN,
@@ -251,8 +251,13 @@ def late_pairs(
     return ops.lost_pairs(flagged, join)
 
 
-def warehouse_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per warehouse and day: readings, alerts and silent minutes of each sensor, and critical pairs."""
+def warehouse_daily(spark: SparkSession, data_dir: str, join: JoinSpec = DEFAULT_JOIN) -> DataFrame:
+    """Per warehouse and day: readings, alerts and silent minutes of each sensor, and critical pairs.
+
+    The decoded readings feed three aggregations (counts, silence, pairs),
+    so they are written once and read three times instead of parsing the
+    payloads three times.
+    """
     use_utc(spark)
     parts = [
         readings(spark, data_dir, spec).select(
@@ -260,7 +265,14 @@ def warehouse_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for spec in SENSORS
     ]
+    both = materialize(parts[0].unionByName(parts[1]), "warehouse-daily-readings")
     thresholds = {spec.name: spec.threshold for spec in SENSORS}
-    both = parts[0].unionByName(parts[1])
+
+    def side(spec: SensorSpec) -> DataFrame:
+        return both.where(F.col("sensor") == spec.name).select(
+            "warehouse_id", F.col("value").alias(spec.column), "event_time"
+        )
+
+    statuses = ops.classify(ops.interval_join(side(TEMPERATURE), side(HUMIDITY), join), LONG_LABELS)
     silence = ops.silent_minutes_by_day(ops.silent_gaps(both.drop("value")))
-    return ops.daily_summary(both, combined_status(spark, data_dir), thresholds, silence)
+    return ops.daily_summary(both, statuses, thresholds, silence)
