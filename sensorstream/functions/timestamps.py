@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 # Accepted event time text, anchored at both ends.
 EVENT_TIME_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
-_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 WIRE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 REPORT_FORMAT = "yyyy-MM-dd HH:mm:ss"

@@ -41,11 +41,17 @@ _TIME_ONLY = T.StructType([T.StructField(WIRE_TIME_FIELD, T.StringType())])
 
 
 def _payload(value: Column, schema: T.StructType) -> Column:
-    return F.from_json(value.cast("string"), schema)
+    """The value as an array of payloads: one element if it is one JSON object.
+
+    Read on its own, an object followed by other text would pass; between
+    brackets the whole value has to be valid.  A top-level array becomes an
+    array in an array, which is no payload.
+    """
+    return F.from_json(F.concat(F.lit("["), value.cast("string"), F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
 
 
-def _parsed_once(payload: Column) -> Column:
-    """Emit the parsed payload through a one-element ``explode``.
+def _parsed(records: DataFrame, schema: T.StructType, *keep) -> DataFrame:
+    """Columns ``keep`` and the parsed payload ``_p``, NULL if the value is not one JSON object.
 
     JSON parsing is the dominant cost of every job.  Without a barrier,
     Catalyst pushes filters on decoded fields (a threshold, the join's
@@ -53,10 +59,12 @@ def _parsed_once(payload: Column) -> Column:
     the parse into each predicate, so one record is parsed once per
     predicate and again for the output.  Filters cannot move below a
     generator that produces the column they test, so parsing through a
-    one-element ``explode`` keeps it to one parse per record.  The array
+    one-element ``explode`` keeps it to one parse per record.  That array
     always has one element (possibly NULL), so no record is dropped.
     """
-    return F.explode(F.array(payload))
+    parsed = records.select(*keep, F.explode(F.array(_payload(F.col("value"), schema))).alias("_payloads"))
+    one = F.when(F.size("_payloads") == 1, F.col("_payloads")[0])
+    return parsed.withColumn("_p", one).drop("_payloads")
 
 
 def decode(envelopes: DataFrame, spec: SensorSpec, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -65,11 +73,7 @@ def decode(envelopes: DataFrame, spec: SensorSpec, keep: tuple[str, ...] = ()) -
     ``ingest_time`` is the broker timestamp.  Envelope columns named in
     ``keep`` are carried in front of the decoded ones.
     """
-    parsed = envelopes.select(
-        *keep,
-        _parsed_once(_payload(F.col("value"), payload_schema(spec))).alias("_p"),
-        F.col("timestamp").alias("ingest_time"),
-    )
+    parsed = _parsed(envelopes, payload_schema(spec), *keep, F.col("timestamp").alias("ingest_time"))
     return parsed.select(
         *keep,
         F.col("_p").getField(WIRE_WAREHOUSE_FIELD).alias("warehouse_id"),
@@ -85,12 +89,8 @@ def event_times(envelopes: DataFrame) -> DataFrame:
     ``event_time_raw`` is the payload's time field as text (NULL when the
     value is not one JSON object, lacks the field or holds null).
     """
-    parsed = envelopes.select(
-        "topic",
-        "partition",
-        "offset",
-        _payload(F.col("value"), _TIME_ONLY).getField(WIRE_TIME_FIELD).alias("event_time_raw"),
-    )
+    parsed = _parsed(envelopes, _TIME_ONLY, "topic", "partition", "offset")
+    parsed = parsed.select("topic", "partition", "offset", F.col("_p").getField(WIRE_TIME_FIELD).alias("event_time_raw"))
     return parsed.withColumn("event_time", parse_event_time(F.col("event_time_raw")))
 
 
@@ -126,9 +126,10 @@ def decode_topics(records: DataFrame, specs, topic: str = "topic") -> DataFrame:
     fields = [T.StructField(WIRE_WAREHOUSE_FIELD, T.StringType())]
     fields += [T.StructField(spec.wire_field, T.IntegerType()) for spec in specs]
     fields += [T.StructField(WIRE_TIME_FIELD, T.StringType())]
-    parsed = records.select(
+    parsed = _parsed(
+        records,
+        T.StructType(fields),
         F.col(topic).alias("_topic"),
-        _payload(F.col("value"), T.StructType(fields)).alias("_p"),
         F.col("timestamp").alias("ingest_time") if "timestamp" in records.columns
         else F.lit(None).cast("timestamp").alias("ingest_time"),
     )

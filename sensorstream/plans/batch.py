@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from sensorstream import operators as ops
 from sensorstream.functions.timestamps import wire_time
-from sensorstream.session import materialize, table_path, use_utc
+from sensorstream.session import materialize, new_run_folder, table_path, use_utc
+from sensorstream.sources.sinks import publish
 from sensorstream.sources.topics import read_topic_table
 from sensorstream.specs import (
     DEFAULT_JOIN,
@@ -140,19 +141,31 @@ def status_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- publishing -------------------------------------------------------------
 
 
-def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def encoded_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queued samples encoded as keyless JSON records for their sensor topic."""
     use_utc(spark)
     return ops.encode_readings(probe_samples(spark, data_dir))
 
 
+def publish_readings(spark: SparkSession, data_dir: str, outbox: str | None = None) -> DataFrame:
+    """Publish the queued samples to a folder per topic under ``outbox``.
+
+    Returns the records in the outbox, by default a new folder under the
+    session's shared root.
+    """
+    outbox = outbox or new_run_folder(spark, "outbox")
+    records = encoded_readings(spark, data_dir)
+    publish(records, outbox)
+    return spark.read.schema(records.schema).parquet(outbox).select(*records.columns)
+
+
 def publish_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples published and decoded again: sensor, id, value, event time.
 
     Equals the samples' own (sensor, warehouse_id, value, sampled_at) as a
     multiset; any difference is an encoding or decoding fault.
     """
-    records = publish_readings(spark, data_dir)
+    records = encoded_readings(spark, data_dir)
     decoded = ops.decode_topics(records, SENSORS)
     return decoded.select("sensor", "warehouse_id", "value", "event_time")
 

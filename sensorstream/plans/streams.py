@@ -1,20 +1,20 @@
-"""Catch-up runs of the streaming jobs over landed topic tables.
+"""Runs of the streaming jobs over landed topic tables.
 
 Each function reads the topic tables of a data folder as streams, runs one
-job with an ``availableNow`` trigger (everything that has landed, then
-stop) into a fresh run folder under the session's shared root, and returns
-the sink's contents as a batch DataFrame.  The jobs are the same ones the
-live monitor runs on processing-time triggers; only the trigger differs.
-
-Extra keyword arguments are file source options; ``maxFilesPerTrigger``
-(or ``maxBytesPerTrigger``) bounds each micro-batch of a large backlog, so
-the status join's state holds one micro-batch and its band at a time
-instead of the whole backlog.
+job until everything that has landed is read, stops it, and returns the
+sink's contents as a batch DataFrame.  The jobs are the ones that the live
+monitor runs, on the same triggers; ``available_now`` reads without waiting
+for them.
+
+Extra keyword arguments are file source options.  ``maxFilesPerTrigger`` or
+``maxBytesPerTrigger`` bounds each micro-batch of a backlog, so the status
+join's state holds one micro-batch and its band at a time.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from sensorstream.plans.batch import TOPIC_TABLES
 from sensorstream.session import new_run_folder, use_utc
@@ -25,7 +25,6 @@ from sensorstream.streaming.jobs import (
     alert_stream,
     pair_stream,
     start_job,
-    state_partitions,
     status_stream,
     trigger_options,
 )
@@ -38,6 +37,10 @@ from sensorstream.streaming.monitor import (
 )
 
 
+# Size of one micro-batch of the joins' inputs, unless the caller sets one.
+BACKLOG_BYTES = str(1 << 30)
+
+
 def landed_source(data_dir: str, spec: SensorSpec, **options: str) -> TopicSource:
     """The landed dump of one sensor's topic in a data folder, as a topic source."""
     return TopicSource.landed_table(data_dir, TOPIC_TABLES[spec.name], **options)
@@ -76,46 +79,85 @@ def topic_source(
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{run}/output")
 
 
-def _alert_run(spark: SparkSession, data_dir: str, spec: SensorSpec, name: str, options: dict) -> DataFrame:
-    use_utc(spark)
+def _run_job(
+    spark: SparkSession,
+    name: str,
+    rows: DataFrame,
+    schema: T.StructType,
+    interval_s: float,
+    checkpoint_root: str | None,
+    output_root: str | None,
+    available_now: bool,
+    **state,
+) -> DataFrame:
+    """Run (or resume) one job until its input is read, and return its sink's rows."""
     run = new_run_folder(spark, name)
-    rows = alert_stream(read_topic(spark, landed_source(data_dir, spec, **options)), spec)
-    _finish(start_job(rows, f"{run}/output", f"{run}/checkpoint", trigger_options(available_now=True)))
-    return read_sink(spark, f"{run}/output", alert_sink_schema(spec.column))
+    output = f"{output_root or run}/{name}"
+    trigger = trigger_options(interval_s, available_now)
+    query = start_job(rows, output, f"{checkpoint_root or run + '/checkpoints'}/{name}", trigger, **state)
+    if not available_now:
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    _finish(query)
+    return read_sink(spark, output, schema)
 
 
-def temperature_alert_stream(spark: SparkSession, data_dir: str, **options: str) -> DataFrame:
-    """Temperature alert messages, stamped with batch id and write time."""
-    return _alert_run(spark, data_dir, TEMPERATURE, "temperature-alert-stream", options)
+def temperature_alert_stream(
+    spark: SparkSession,
+    data_dir: str,
+    checkpoint_root: str | None = None,
+    output_root: str | None = None,
+    interval_s: float = 5.0,
+    available_now: bool = False,
+    **options: str,
+) -> DataFrame:
+    """Temperature alert messages, stamped with batch id and write time.
+
+    A call on the same roots as an earlier one resumes it and adds only what
+    has landed since; without roots each call starts anew.
+    """
+    use_utc(spark)
+    rows = alert_stream(read_topic(spark, landed_source(data_dir, TEMPERATURE, **options)), TEMPERATURE)
+    schema = alert_sink_schema(TEMPERATURE.column)
+    return _run_job(spark, "temperature_alert", rows, schema, interval_s, checkpoint_root, output_root, available_now)
 
 
-def humidity_alert_stream(spark: SparkSession, data_dir: str, **options: str) -> DataFrame:
-    """Humidity alert messages, stamped with batch id and write time."""
-    return _alert_run(spark, data_dir, HUMIDITY, "humidity-alert-stream", options)
+def humidity_alert_stream(
+    spark: SparkSession,
+    data_dir: str,
+    checkpoint_root: str | None = None,
+    output_root: str | None = None,
+    interval_s: float = 6.0,
+    available_now: bool = False,
+    **options: str,
+) -> DataFrame:
+    """Humidity alert messages, stamped with batch id and write time; resumes like the temperature job."""
+    use_utc(spark)
+    rows = alert_stream(read_topic(spark, landed_source(data_dir, HUMIDITY, **options)), HUMIDITY)
+    schema = alert_sink_schema(HUMIDITY.column)
+    return _run_job(spark, "humidity_alert", rows, schema, interval_s, checkpoint_root, output_root, available_now)
 
 
 def combined_status_stream(
-    spark: SparkSession, data_dir: str, spec: MonitorSpec = MonitorSpec(), **options: str
+    spark: SparkSession,
+    data_dir: str,
+    spec: MonitorSpec = MonitorSpec(),
+    checkpoint_root: str | None = None,
+    output_root: str | None = None,
+    interval_s: float = 8.0,
+    available_now: bool = False,
+    **options: str,
 ) -> DataFrame:
-    """Labelled pairs from the watermarked stream join, with status messages."""
+    """Labelled pairs from the watermarked stream join, with status messages; resumes like the alert jobs."""
     use_utc(spark)
-    run = new_run_folder(spark, "combined-status-stream")
-    rows = status_stream(
-        read_topic(spark, landed_source(data_dir, spec.temperature, **options)),
-        read_topic(spark, landed_source(data_dir, spec.humidity, **options)),
-        spec,
-        spec.labels,
+    temperature, humidity = _bounded_topics(spark, data_dir, spec, options)
+    rows = status_stream(temperature, humidity, spec, spec.labels)
+    return _run_job(
+        spark, "combined_status", rows, STATUS_SINK_SCHEMA, interval_s, checkpoint_root, output_root, available_now,
+        stateful=True, state_partitions=spec.state_partitions,
     )
-    _finish(
-        start_job(
-            rows,
-            f"{run}/output",
-            f"{run}/checkpoint",
-            trigger_options(available_now=True),
-            state_partitions=state_partitions(spark, spec),
-        )
-    )
-    return read_sink(spark, f"{run}/output", STATUS_SINK_SCHEMA)
 
 
 def interval_join_stream(
@@ -123,22 +165,18 @@ def interval_join_stream(
 ) -> DataFrame:
     """Pairs from the watermarked stream-stream interval join."""
     use_utc(spark)
-    run = new_run_folder(spark, "interval-join-stream")
-    rows = pair_stream(
-        read_topic(spark, landed_source(data_dir, spec.temperature, **options)),
-        read_topic(spark, landed_source(data_dir, spec.humidity, **options)),
-        spec,
+    rows = pair_stream(*_bounded_topics(spark, data_dir, spec, options), spec)
+    pairs = _run_job(
+        spark, "interval_join", rows, PAIR_SINK_SCHEMA, 0, None, None, True,
+        stateful=True, state_partitions=spec.state_partitions,
     )
-    _finish(
-        start_job(
-            rows,
-            f"{run}/output",
-            f"{run}/checkpoint",
-            trigger_options(available_now=True),
-            state_partitions=state_partitions(spark, spec),
-        )
-    )
-    return read_sink(spark, f"{run}/output", PAIR_SINK_SCHEMA).select(*PAIR_SINK_SCHEMA.fieldNames())
+    return pairs.select(*PAIR_SINK_SCHEMA.fieldNames())
+
+
+def _bounded_topics(spark: SparkSession, data_dir: str, spec: MonitorSpec, options: dict) -> list[DataFrame]:
+    """Both topics, read in micro-batches of at most about ``BACKLOG_BYTES`` each."""
+    options = {"maxBytesPerTrigger": BACKLOG_BYTES} | options if "maxFilesPerTrigger" not in options else options
+    return [read_topic(spark, landed_source(data_dir, sensor, **options)) for sensor in (spec.temperature, spec.humidity)]
 
 
 def run_monitor_to_end(
@@ -177,11 +215,28 @@ def warehouse_monitor(
     return monitor.read()
 
 
+def monitor_restart(
+    spark: SparkSession, data_dir: str, spec: MonitorSpec = MonitorSpec(), run_root: str | None = None, **options: str
+) -> DataFrame:
+    """Stop the running monitor once each query has written a micro-batch, then resume it to the end of its input."""
+    run = run_root or new_run_folder(spark, "monitor-restart")
+    sources = [landed_source(data_dir, sensor, **options) for sensor in (spec.temperature, spec.humidity)]
+    monitor = start_monitor(spark, *sources, f"{run}/checkpoints", f"{run}/output", spec)
+    try:
+        while not all(progress["batches"] for progress in monitor.progress().values()):
+            if monitor.wait(timeout_s=0.5):
+                break
+    finally:
+        monitor.stop()
+    return run_monitor_to_end(spark, *sources, run, spec).read()
+
+
 __all__ = [
     "combined_status_stream",
     "humidity_alert_stream",
     "interval_join_stream",
     "landed_source",
+    "monitor_restart",
     "run_monitor_to_end",
     "temperature_alert_stream",
     "topic_source",

@@ -52,7 +52,9 @@ def read_sink(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "
 
     try:
         df = spark.read.schema(full).format(fmt).option("basePath", path).load(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
     cols = [f.name for f in schema.fields]
     return df.select(*cols, "batch_id", "emitted_at")

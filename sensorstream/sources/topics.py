@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorstream.session import table_path
@@ -33,9 +34,8 @@ class TopicSource:
     location    bootstrap servers (kafka) or folder path (files)
     topic       topic name (kafka) or file name glob inside the folder (files)
     starting    ``"earliest"`` or ``"latest"``; where a new query starts.
-                Landed files have no "latest" position: a new query reads
-                every file it has not committed, so a fresh start on files
-                begins at whatever lands after an empty folder is watched.
+                For landed files, "latest" skips those that are there when
+                the stream is defined.
     options     extra reader options, passed through unchanged
                 (for example ``maxOffsetsPerTrigger`` or ``maxFilesPerTrigger``)
     """
@@ -56,8 +56,11 @@ class TopicSource:
 
     @staticmethod
     def landed_table(data_dir: str, table: str, **options: str) -> "TopicSource":
-        """A topic dump stored as ``<data_dir>/<table>.parquet``."""
-        return TopicSource("files", data_dir, f"{table}.parquet", "earliest", dict(options))
+        """A topic dump stored as ``<data_dir>/<table>.parquet``, a file or a folder of part files.
+
+        A stream needs a folder or a path pattern; the pattern here matches just this path.
+        """
+        return TopicSource("files", f"{data_dir}/{{{table}.parquet}}", "*.parquet", "earliest", dict(options))
 
 
 def kafka_read_options(source: TopicSource, min_tasks: int | None = None) -> dict[str, str]:
@@ -80,14 +83,26 @@ def kafka_read_options(source: TopicSource, min_tasks: int | None = None) -> dic
     return options
 
 
-def _file_read_options(source: TopicSource) -> dict[str, str]:
-    # Files deleted between listing and reading are skipped, the landed-file
-    # counterpart of tolerating lost offsets.
-    options = {"pathGlobFilter": source.topic, "ignoreMissingFiles": "true"}
+def _file_read_options(source: TopicSource, streaming: bool) -> dict[str, str]:
+    options = {"pathGlobFilter": source.topic}
+    if streaming:
+        # Files deleted between listing and reading are skipped, the landed-file
+        # counterpart of tolerating lost offsets.  A batch read fails instead.
+        options["ignoreMissingFiles"] = "true"
     options.update(source.options)
     return options
 
 
+def _after_those_present(spark: SparkSession, source: TopicSource, records: DataFrame) -> DataFrame:
+    """Only records of files newer than the newest that is there now."""
+    present = spark.read.format("binaryFile").option("pathGlobFilter", source.topic).load(source.location)
+    newest = present.agg(F.max("modificationTime")).first()[0]
+    if newest is None:
+        return records
+    newer = F.col("_metadata.file_modification_time") > F.lit(newest)
+    return records.where(newer).select(*ENVELOPE_COLUMNS)
+
+
 def read_topic(spark: SparkSession, source: TopicSource, streaming: bool = True) -> DataFrame:
     """Read a topic as broker records with the envelope schema.
 
@@ -104,34 +119,27 @@ def read_topic(spark: SparkSession, source: TopicSource, streaming: bool = True)
             df = spark.read.format("kafka").options(**options).load()
         return df.select(*ENVELOPE_COLUMNS)
     if source.kind == "files":
-        options = _file_read_options(source)
+        options = _file_read_options(source, streaming)
         reader = spark.readStream if streaming else spark.read
-        return reader.schema(ENVELOPE_SCHEMA).options(**options).parquet(source.location)
+        records = reader.schema(ENVELOPE_SCHEMA).options(**options).parquet(source.location)
+        if streaming and source.starting == "latest":
+            return _after_those_present(spark, source, records)
+        return records
     raise ValueError(f"unknown topic source kind: {source.kind!r}")
 
 
-def spread_small_scan(records: DataFrame, min_tasks: int | None = None) -> DataFrame:
-    """Spread a batch scan that yields fewer tasks than the cluster has cores.
-
-    Decoding JSON is CPU-bound, so it should run on every core.  A large
-    topic dump has many files and row groups and scans in many tasks; then
-    nothing changes.  A dump held in a handful of row groups would decode
-    in a handful of tasks, so it is hash-partitioned by record position
-    ``(partition, offset)`` first: a deterministic spread, safe to recompute
-    after a lost executor.
-    """
-    try:
-        target = min_tasks or records.sparkSession.sparkContext.defaultParallelism
-        tasks = records.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return records
-    if tasks >= target:
-        return records
-    return records.repartition(target, "partition", "offset")
+# Session setting: number of tasks to deal a batch scan's records to before decoding.
+SCAN_TASKS_SETTING = "sensorstream.scan.tasks"
 
 
 def read_topic_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Batch read of a landed topic table ``<data_dir>/<table>.parquet``."""
+    """Batch read of a landed topic table ``<data_dir>/<table>.parquet``.
+
+    Decoding JSON is CPU-bound and runs in as many tasks as the scan has.  A
+    dump that is one large row group scans in one task; for such dumps set
+    ``sensorstream.scan.tasks``, which deals the records to that many tasks
+    by their position.  It is unset by default.
+    """
     records = spark.read.schema(ENVELOPE_SCHEMA).parquet(table_path(data_dir, table))
-    return spread_small_scan(records)
+    tasks = spark.conf.get(SCAN_TASKS_SETTING, None)
+    return records.repartition(int(tasks), "partition", "offset") if tasks else records

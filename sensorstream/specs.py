@@ -153,9 +153,8 @@ class MonitorSpec:
     """All tunable parameters of the three-output monitor.
 
     ``state_partitions`` is the number of state partitions of the status
-    join, fixed when its checkpoint is created; ``None`` takes the
-    cluster's default parallelism (its total cores), so state is spread
-    over every core rather than a fixed 200 partitions.
+    join, fixed when its checkpoint is created; ``None`` takes
+    the session's ``spark.sql.shuffle.partitions``.
     """
 
     temperature: SensorSpec = TEMPERATURE

@@ -16,16 +16,20 @@ the exactly-once micro-batch sink, a checkpoint and a trigger.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorstream import operators as ops
 from sensorstream.functions.messages import status_message
+from sensorstream.session import ROCKSDB_STATE_STORE
 from sensorstream.sources.sinks import BatchSink
 from sensorstream.specs import LONG_LABELS, JoinSpec, MonitorSpec, SensorSpec, StatusLabels
 
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+
+
 def trigger_options(seconds: float | None = None, available_now: bool = False) -> dict:
     """``DataStreamWriter.trigger`` keywords.
 
@@ -46,9 +50,13 @@ def alert_stream(records: DataFrame, spec: SensorSpec) -> DataFrame:
 
 
 def watermarked(records: DataFrame, spec: SensorSpec, join: JoinSpec) -> DataFrame:
-    """Decoded readings with an event-time watermark of ``join.watermark_s``."""
+    """Decoded readings with an event-time watermark of ``join.watermark_s``.
+
+    Readings without a warehouse id cannot pair, so they are left out before
+    the watermark and do not move it.
+    """
     delay = f"{join.watermark_s:g} seconds"
-    return ops.decode(records, spec).withWatermark("event_time", delay)
+    return ops.decode(records, spec).where(F.col("warehouse_id").isNotNull()).withWatermark("event_time", delay)
 
 
 def pair_stream(
@@ -95,17 +103,13 @@ def status_stream(
     )
 
 
-def state_partitions(spark: SparkSession, spec: MonitorSpec) -> int:
-    """State partitions for the status join: the spec's, or the cluster's cores."""
-    return spec.state_partitions or spark.sparkContext.defaultParallelism
-
-
 def start_job(
     rows: DataFrame,
     sink_path: str,
     checkpoint: str,
     trigger: dict,
     name: str | None = None,
+    stateful: bool = False,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start one streaming query writing ``rows`` through a ``BatchSink``.
@@ -114,11 +118,12 @@ def start_job(
     a restart on the same folder resumes where the last committed batch
     ended.
 
-    ``state_partitions`` sets the number of state partitions of a stateful
-    query (the status join) when its checkpoint is created; Spark reads it
-    from ``spark.sql.shuffle.partitions`` at start, so the session value is
-    set for the start only and restored.  A checkpoint that exists keeps the
-    number it was created with.
+    ``stateful`` queries (the status join) keep their state in RocksDB, off
+    the JVM heap.  ``state_partitions`` sets their number of state partitions
+    when the checkpoint is created, by default the session's
+    ``spark.sql.shuffle.partitions``; a checkpoint that exists keeps the
+    number it was created with.  Spark reads both from the session at start,
+    so they are set for the start only and restored.
     """
     writer = (
         rows.writeStream.outputMode("append")
@@ -129,12 +134,15 @@ def start_job(
         writer = writer.trigger(**trigger)
     if name:
         writer = writer.queryName(name)
-    if not state_partitions:
-        return writer.start()
     conf = rows.sparkSession.conf
-    previous = conf.get("spark.sql.shuffle.partitions")
-    conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    wanted = {STATE_STORE_SETTING: ROCKSDB_STATE_STORE} if stateful else {}
+    if state_partitions:
+        wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
+    previous = {key: conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        conf.set(key, value)
     try:
         return writer.start()
     finally:
-        conf.set("spark.sql.shuffle.partitions", previous)
+        for key, value in previous.items():
+            conf.set(key, value)

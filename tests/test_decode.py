@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from sensorstream import operators as ops
@@ -126,3 +127,19 @@ def test_decode_topics_equals_per_topic_decode(spark, odd_dir):
         many = ops.decode_topics(records, SENSORS).where(F.col("sensor") == spec.name).drop("sensor")
         assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
     assert HUMIDITY.wire_field == "kelembaban"
+
+
+@pytest.mark.parametrize(
+    "value",
+    ['{"gudang_id": "G1"} tail', '{"gudang_id": "G1"}{"gudang_id": "G2"}', '{"gudang_id": "G1"},{"gudang_id": "G2"}', "{'gudang_id': 'G1'}", '[{"gudang_id": "G1"}]', "[]", ""],
+)
+def test_values_other_than_one_object_give_null(spark, value):
+    # Made-up payloads that are not one JSON object.
+    records = spark.createDataFrame([(None, value.encode(), "t", 0, 0, None, 0)], ENVELOPE_SCHEMA)
+    assert ops.decode(records, TEMPERATURE).first().warehouse_id is None
+
+
+def test_time_followed_by_a_line_break_is_no_time(spark):
+    value = b'{"gudang_id": "G1", "timestamp": "2024-01-01T00:00:00\\n"}'
+    row = ops.decode(spark.createDataFrame([(None, value, "t", 0, 0, None, 0)], ENVELOPE_SCHEMA), TEMPERATURE).first()
+    assert row.warehouse_id == "G1" and row.event_time is None
