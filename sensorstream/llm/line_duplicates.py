@@ -21,9 +21,10 @@ from sensorstream.llm.components import connected_components
 from sensorstream.llm.words import by_text, mix, seeds
 from sensorstream.session import materialize
 
-SHINGLE_CHARS = 5
-# A pair at 80 % similarity shares no band with a probability of about 1 %, one at 90 % of 1 in 5,000.
-BANDS, BAND_ROWS = 8, 4
+# Long enough that lines of one language share few by chance.
+SHINGLE_CHARS = 9
+# A pair at 80 % similarity shares no band with a probability of about 1 %, one at 90 % of 1 in 50,000.
+BANDS, BAND_ROWS = 12, 5
 SAMPLES = BANDS * BAND_ROWS
 
 _EMPTY = np.uint32(0xFFFFFFFF)
@@ -35,7 +36,7 @@ def drop_repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
 
     ``documents`` has ``doc_id`` and ``text``; other columns are ignored.  Lines
     end at line feeds.  Blank lines shape a text and always stay.  Lines are
-    similar if they share at least ``percent`` % of the distinct runs of five
+    similar if they share at least ``percent`` % of the distinct runs of nine
     characters that either has; a shorter line is one run.
 
     Returns a row per row of ``documents``: ``doc_id``, ``text`` without the
