@@ -9,14 +9,15 @@ group is what links reach.
    sample flips one bit.  The bits in which two sketches differ tell how many
    samples differ, most precisely where similarity is high.
 2. Documents with equal sets form one class, and one of them stands for it.
-3. In every bucket of equal band keys, members are compared with one of them.
-   The most similar by sketch are confirmed on their full sets and linked.
+3. In every bucket of equal band keys, one member is the pivot.  Each document is
+   compared with the pivots that it meets most often: pairs alike by sketch are
+   confirmed on their full sets and linked.
 4. Buckets whose members are not all in one group by then have every pair from
    two different groups tested the same way, so large groups of copies cost few
    comparisons and no link between groups is lost.
 
 At the default setting a pair at the threshold of 80 % shares no band with a
-probability of 3 in a million, and the sketch test rejects it about as rarely.
+probability of 1 in 100,000, and the sketch test rejects it more rarely.
 """
 
 from __future__ import annotations
@@ -34,13 +35,13 @@ from sensorstream.llm.components import connected_components
 from sensorstream.llm.words import by_text, mix, seeds, shingle_hashes, word_hashes
 from sensorstream.session import materialize
 
-BANDS, BAND_ROWS = 42, 6
+BANDS, BAND_ROWS = 63, 8
 SAMPLES = BANDS * BAND_ROWS
-SKETCH_BITS = 512
-# How far below the threshold an estimate may lie: over six standard errors.
-SKETCH_MARGIN = 0.2
-# Members of a bucket confirmed per document before the groups are formed.
-CONFIRMED_FIRST = 3
+SKETCH_BITS = 1024
+# How far below the threshold an estimate may lie: over four standard errors.
+SKETCH_MARGIN = 0.1
+# Pivots that each document is compared with before the groups are formed.
+COMPARED_FIRST = 3
 
 _FLIPS = (seeds(SAMPLES) >> np.uint64(32)).astype(np.uint32)
 _FACTORS = (seeds(SAMPLES, 1_000) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -156,21 +157,20 @@ def _sets(documents: DataFrame, width: int) -> DataFrame:
     return documents.mapInArrow(collect, f"doc_id {kind}, shingles array<long>")
 
 
-def _alike(a: str, b: str, percent: int) -> tuple[Column, Column]:
-    """How many bits differ between two sketches, and whether that is few enough to confirm the pair."""
+def _alike(a: str, b: str, percent: int) -> Column:
+    """Whether two sketches differ in few enough bits to confirm the pair."""
     differing = sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
     least = max(0.0, percent / 100 - SKETCH_MARGIN)
     most = SKETCH_BITS / 2 * (1 - np.exp(-4 * SAMPLES * (1 - least) / SKETCH_BITS))
-    return differing, differing <= int(np.ceil(most))
+    return differing <= int(np.ceil(most))
 
 
 def _likeliest(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Each document with those most similar by sketch among the pivots of its buckets."""
-    pairs = members.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
-    differing, near = _alike("sketch_a", "sketch_b", percent)
-    pairs = _with(_with(pairs, sketches, "a", "sketch"), sketches, "b", "sketch").where(near)
-    ranked = pairs.groupBy("a").agg(F.sort_array(F.collect_list(F.struct(differing.alias("differing"), "b"))).alias("pivots"))
-    return ranked.select("a", F.explode(F.slice("pivots", 1, CONFIRMED_FIRST)).alias("pivot")).select("a", "pivot.b")
+    """Each document with the pivots that it shares most buckets with, if alike by sketch."""
+    met = members.where("node <> pivot").groupBy(F.col("node").alias("a"), "pivot").agg(F.count("*").alias("buckets"))
+    met = met.groupBy("a").agg(F.sort_array(F.collect_list(F.struct("buckets", "pivot")), asc=False).alias("pivots"))
+    pairs = met.select("a", F.explode(F.slice("pivots", 1, COMPARED_FIRST)).alias("met")).select("a", F.col("met.pivot").alias("b"))
+    return _with(_with(pairs, sketches, "a", "sketch"), sketches, "b", "sketch").where(_alike("sketch_a", "sketch_b", percent)).select("a", "b")
 
 
 def _between_groups(members: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -179,7 +179,7 @@ def _between_groups(members: DataFrame, groups: DataFrame, sketches: DataFrame,
     placed = materialize(placed.join(sketches, "doc_id"), "buckets")
     left = placed.select("band", F.col("doc_id").alias("a"), F.col("group_id").alias("group_a"), F.col("sketch").alias("sketch_a"))
     right = placed.select("band", F.col("doc_id").alias("b"), F.col("group_id").alias("group_b"), F.col("sketch").alias("sketch_b"))
-    _, near = _alike("sketch_a", "sketch_b", percent)
+    near = _alike("sketch_a", "sketch_b", percent)
     return left.join(right, (left.band == right.band) & (F.col("group_a") < F.col("group_b")) & near).select("a", "b").distinct()
 
 
