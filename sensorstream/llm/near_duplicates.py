@@ -74,7 +74,8 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     distinct = distinct.where("first_id is null or first_id = doc_id")
     members = shared_buckets(distinct.select(F.col("doc_id").alias("node"), F.explode("bands").alias("band")))
     candidates = members.select(F.col("node").alias("doc_id")).distinct()
-    sketches = materialize(distinct.select("doc_id", "sketch").join(candidates, "doc_id", "left_semi"), "sketches")
+    sketches = distinct.select("doc_id", "sketch", F.transform("bands", lambda band: F.hash(band)).alias("marks"))
+    sketches = materialize(sketches.join(candidates, "doc_id", "left_semi"), "sketches")
     sets = materialize(_sets(documents.join(candidates, "doc_id", "left_semi"), width), "shingles")
 
     first = materialize(_confirmed(_likeliest(members, sketches, percent), sets, percent), "pairs")
@@ -174,13 +175,18 @@ def _likeliest(members: DataFrame, sketches: DataFrame, percent: int) -> DataFra
 
 
 def _between_groups(members: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Pairs alike by sketch that share a bucket and are not yet in one group."""
+    """Pairs alike by sketch that share a bucket and are not yet in one group.
+
+    A pair may share many buckets and is taken from the first of them, so no pair
+    is repeated.  Buckets are told apart by 32-bit marks of their bands.
+    """
     placed = between_groups(members, groups).withColumnRenamed("node", "doc_id")
     placed = materialize(placed.join(sketches, "doc_id"), "buckets")
-    left = placed.select("band", F.col("doc_id").alias("a"), F.col("group_id").alias("group_a"), F.col("sketch").alias("sketch_a"))
-    right = placed.select("band", F.col("doc_id").alias("b"), F.col("group_id").alias("group_b"), F.col("sketch").alias("sketch_b"))
+    left = placed.select("band", F.col("doc_id").alias("a"), F.col("group_id").alias("group_a"), F.col("sketch").alias("sketch_a"), F.col("marks").alias("marks_a"))
+    right = placed.select("band", F.col("doc_id").alias("b"), F.col("group_id").alias("group_b"), F.col("sketch").alias("sketch_b"), F.col("marks").alias("marks_b"))
     near = _alike("sketch_a", "sketch_b", percent)
-    return left.join(right, (left.band == right.band) & (F.col("group_a") < F.col("group_b")) & near).select("a", "b").distinct()
+    first = F.array_intersect("marks_a", "marks_b")[0] == F.hash(left.band)
+    return left.join(right, (left.band == right.band) & (F.col("group_a") < F.col("group_b")) & near & first).select("a", "b")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
