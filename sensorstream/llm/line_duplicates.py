@@ -21,10 +21,11 @@ from sensorstream.llm.components import connected_components
 from sensorstream.llm.words import by_text, mix, seeds
 from sensorstream.session import materialize
 
-# Long enough that lines of one language share few by chance.
-SHINGLE_CHARS = 9
-# A pair at 80 % similarity shares no band with a probability of about 1 %, one at 90 % of 1 in 50,000.
-BANDS, BAND_ROWS = 12, 5
+# Short enough that one changed character leaves a line of 50 characters similar.
+SHINGLE_CHARS = 5
+# A pair at 80 % similarity shares no band with a probability of 0.8 %, one at 90 % of 1 in 180,000.
+# With six rows in a band, unlike lines of one language rarely meet.
+BANDS, BAND_ROWS = 16, 6
 SAMPLES = BANDS * BAND_ROWS
 
 _EMPTY = np.uint32(0xFFFFFFFF)
@@ -36,7 +37,7 @@ def drop_repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
 
     ``documents`` has ``doc_id`` and ``text``; other columns are ignored.  Lines
     end at line feeds.  Blank lines shape a text and always stay.  Lines are
-    similar if they share at least ``percent`` % of the distinct runs of nine
+    similar if they share at least ``percent`` % of the distinct runs of five
     characters that either has; a shorter line is one run.
 
     Returns a row per row of ``documents``: ``doc_id``, ``text`` without the
@@ -73,7 +74,7 @@ def drop_repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
 
 def _similar_groups(lines: DataFrame, percent: int) -> DataFrame:
     """The groups, as ``node, component``, of different lines that similarity joins."""
-    bands = lines.select("line_id", "line").mapInArrow(_sign, "node long, bands array<long>")
+    bands = lines.select("line_id", "line").mapInArrow(_sign, "node long, size long, bands array<long>")
     bands = materialize(bands.dropDuplicates(["node"]), "bands")
     members = shared_buckets(bands.select("node", F.explode("bands").alias("band")))
     wanted = materialize(members.select(F.col("node").alias("line_id")).distinct(), "lines")
@@ -82,13 +83,23 @@ def _similar_groups(lines: DataFrame, percent: int) -> DataFrame:
 
     pivots = members.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
     first = materialize(_confirmed(pivots, texts, percent), "pairs")
-    left = materialize(between_groups(members, connected_components(first)), "buckets")
-    left = left.select("band", F.col("node").alias("a"), F.col("group_id").alias("group_a"))
-    right = left.select("band", F.col("a").alias("b"), F.col("group_a").alias("group_b"))
-    rest = left.join(right, "band").where("group_a < group_b").select("a", "b").distinct()
+    rest = materialize(_between_groups(members, connected_components(first), bands, percent), "pairs")
     return connected_components(first.unionByName(materialize(_confirmed(rest, texts, percent), "pairs")))
 
 
+def _between_groups(members: DataFrame, groups: DataFrame, bands: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share a bucket, are not yet in one group and have sets of sizes that similar lines can have.
+
+    A pair may share many buckets and is taken from the first of them.
+    """
+    placed = materialize(between_groups(members, groups).join(bands, "node"), "buckets")
+    left, right = (placed.select("band", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "group_id", "size", "bands"))) for side in "ab")
+    sizes = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
+    first = F.array_intersect("bands_a", "bands_b")[0] == left.band
+    pairs = left.join(right, (left.band == right.band) & (F.col("group_id_a") < F.col("group_id_b")) & sizes & first)
+    return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs whose lines are similar enough on their full shingle sets."""
     for side in ("a", "b"):
@@ -100,21 +111,20 @@ def _shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the character shingles of each line, and where each line's shingles begin."""
     texts = lines.to_pylist()
     lengths = np.array([len(x) for x in texts], np.int64)
-    chars = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    padded = np.concatenate([chars, np.zeros(SHINGLE_CHARS, np.uint64)])
-    owner_end = np.repeat(np.cumsum(lengths), lengths)
-    place = np.arange(len(chars))
-    hashed = np.zeros(len(chars), np.uint64)
+    # No line holds a line feed, so a short line filled up with them is like no other run.
+    gap = "\n" * (SHINGLE_CHARS - 1)
+    chars = np.frombuffer("".join(x + gap for x in texts).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    hashed = np.zeros(max(len(chars) - len(gap), 0), np.uint64)
     for k, factor in enumerate(_FACTORS):
-        hashed += np.where(place + k < owner_end, padded[k : k + len(chars)] + np.uint64(1), np.uint64(0)) * factor
-    starts = np.cumsum(lengths) - lengths
-    whole = (place + SHINGLE_CHARS <= owner_end) | np.isin(place, starts[lengths < SHINGLE_CHARS])
-    counts = np.maximum(lengths - SHINGLE_CHARS + 1, np.minimum(lengths, 1))
-    return mix(hashed[whole]), np.concatenate([[0], np.cumsum(counts)])
+        hashed += chars[k : k + len(hashed)] * factor
+    counts = np.maximum(lengths - len(gap), np.minimum(lengths, 1))
+    begin = np.concatenate([[0], np.cumsum(counts)])
+    starts = np.cumsum(lengths + len(gap)) - lengths - len(gap)
+    return mix(hashed[np.arange(begin[-1]) + np.repeat(starts - begin[:-1], counts)]), begin
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each line its band keys."""
+    """Give each line the size of its shingle set and its band keys."""
     for part, lines in by_text(batches, "line"):
         shingles, begin = _shingles(lines)
         owner = np.repeat(np.arange(len(lines)), np.diff(begin))
@@ -124,18 +134,21 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = _band_keys(_filled(least.reshape(-1, SAMPLES)))
         ends = np.arange(len(keys) + 1, dtype=np.int32) * BANDS
         bands = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.view(np.int64).ravel()))
-        yield pa.RecordBatch.from_arrays([part.column("line_id"), bands], ["node", "bands"])
+        sizes = pa.array([len(np.unique(shingles[a:b])) for a, b in zip(begin, begin[1:])], pa.int64())
+        yield pa.RecordBatch.from_arrays([part.column("line_id"), sizes, bands], ["node", "size", "bands"])
 
 
 def _filled(samples: np.ndarray) -> np.ndarray:
     """Fill the samples that no shingle fell on from samples chosen by a fixed random order."""
     filled = samples.copy()
+    rows, places = np.nonzero(samples == _EMPTY)
     for attempt in range(1, 4 * SAMPLES):
-        missing = filled == _EMPTY
-        if not missing.any():
+        if not len(rows):
             break
         source = (seeds(SAMPLES, attempt * SAMPLES) % np.uint64(SAMPLES)).astype(np.int64)
-        filled = np.where(missing, samples[:, source], filled)
+        found = samples[rows, source[places]]
+        filled[rows, places] = found
+        rows, places = rows[found == _EMPTY], places[found == _EMPTY]
     return filled
 
 

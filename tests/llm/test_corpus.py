@@ -143,6 +143,19 @@ def test_lines(spark):
     assert got == {1: (rows[0][1], 3, 0), 2: ("x\n", 4, 2), 3: ("", 1, 1), 4: (None, 0, 0), 5: ("", 1, 0), None: (line, 1, 0)}
 
 
+def test_lines_with_a_changed_character(spark):
+    # Made-up lines; each second document changes one character in the middle of a line of the first.
+    lines = [text[:length] + "." for length in (49, 60, 75, 88) for text in texts(length, 10, 30)]
+    changed = [line[: len(line) // 2] + "#" + line[len(line) // 2 + 1 :] for line in lines]
+    short = ["abcd", "abc", "abcde", "abcd "]
+    rows = [(1, "\n".join(lines + short)), (2, "\n".join(changed)), (3, "abcd")]
+    runs = lambda line: {line[k : k + 5] for k in range(max(1, len(line) - 4))}
+    alike = [100 * len(runs(a) & runs(b)) >= 80 * len(runs(a) | runs(b)) for a, b in zip(lines, changed)]
+    got = {r.doc_id: (r.text, r.n_dropped) for r in drop_repeated_lines(documents(spark, rows)).collect()}
+    assert sum(alike) >= 30
+    assert got == {1: (rows[0][1], 0), 2: ("\n".join(line for line, same in zip(changed, alike) if not same), sum(alike)), 3: ("", 1)}
+
+
 def test_mixing(spark):
     sizes = {"a": 100, "b": 400, "c": 500, "d": 50, None: 30, "e": 0}
     left, share, names = 1.5 * sum(sizes.values()), {}, sorted((n for n in sizes if n), key=str) + [None]
