@@ -3,11 +3,11 @@
 1. The corpus is read once into postings: where each term that any test item uses
    occurs.  Postings are written as a table without being moved between tasks.
 2. Every test item is cut into windows of consecutive words.  The postings tell
-   which terms of a window are rarest.  Their lists, each shifted by the term's
-   offset in the window, are intersected per document.
+   which three terms of a window are rarest.  Their lists, each shifted by the
+   term's offset in the window, are intersected per document.
 3. Where all of them agree on a start, the document's words are compared with the
-   whole window: an exact phrase.  Where they only come close, the window is a
-   proximity match.
+   whole window: an exact phrase.  Where that fails, or two of them only come close,
+   the window is a proximity match, so one replaced word does not hide it.
 """
 
 from __future__ import annotations
@@ -43,7 +43,8 @@ def find_passages(documents: DataFrame, items: DataFrame, width: int = WINDOW_WO
     (words inside any occurrence of a window), ``items`` (ids of the items with
     occurring windows) and ``n_near`` (windows that only have proximity matches).
     Null texts have no words.  Rows with a null document id get counts of words
-    but no hits.  Rows that repeat an id are searched one by one.
+    but no hits.  Rows that repeat an id are searched one by one for occurring
+    windows, but share their proximity matches.
     """
     windows = materialize(_windows(items, width), "windows")
     terms = windows.select(F.explode("words").alias("term")).distinct()
@@ -57,14 +58,15 @@ def find_passages(documents: DataFrame, items: DataFrame, width: int = WINDOW_WO
 
     texts = documents.select("doc_id", words(F.col("text")).alias("words")).join(matches, "doc_id", "left")
     found = F.transform("candidates", lambda c: F.struct(_confirmed(c).alias("starts"), F.size(c.words).alias("width"), c.item_ids.alias("item_ids")))
-    texts = texts.withColumn("found", F.filter(found, lambda c: F.size(c.starts) > 0))
+    texts = texts.withColumn("compared", found).withColumn("found", F.filter("compared", lambda c: F.size(c.starts) > 0))
+    n_near = F.col("n_near") + F.size("compared") - F.size("found")
     covered = F.flatten(F.transform("found", lambda c: F.flatten(F.transform(c.starts, lambda s: F.sequence(s, s + c.width - 1)))))
     return texts.select(
         "doc_id",
         F.coalesce(F.when(F.col("words").isNotNull(), F.size("words")), F.lit(0)).cast("long").alias("n_words"),
         F.coalesce(F.when(F.col("found").isNotNull(), F.size(F.array_distinct(covered))), F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce(F.array_distinct(F.flatten(F.transform("found", lambda c: c.item_ids))), F.array().cast("array<string>")).alias("items"),
-        F.coalesce("n_near", F.lit(0)).alias("n_near"),
+        F.coalesce(F.when(F.col("words").isNotNull(), n_near), F.lit(0)).alias("n_near"),
     )
 
 
@@ -84,43 +86,43 @@ def _windows(items: DataFrame, width: int) -> DataFrame:
 
 
 def _probes(windows: DataFrame, index: DataFrame) -> DataFrame:
-    """The two rarest terms of the windows, and how the windows lie around them.
+    """The three rarest terms of the windows, and how the windows lie around them.
 
     Returns ``term, probe_id, rank, shift, windows``.  Windows in which the same
     rarest terms stand equally far apart share a probe: ``shift`` is the term's
     distance from the rarest, and ``windows`` lists each window with the rarest
-    term's offset in it.  A window with a term that no document has cannot occur
-    and gets no probe.  A window of one word has a single rarest term.
+    term's offset in it.  A window gets no probe if fewer than two of its rarest
+    terms are in any document.  The term of a window of one word counts twice.
     """
     frequencies = index.groupBy("term").agg(F.count("*").alias("frequency"))
-    places = windows.select("window_id", F.size("words").alias("width"), F.posexplode("words").alias("offset", "term")).join(frequencies, "term")
-    places = places.groupBy("window_id", "width").agg(F.sort_array(F.collect_list(F.struct("frequency", "term", "offset"))).alias("terms"))
-    places = places.where(F.size("terms") == F.col("width"))
-    first, last = F.col("terms")[0], F.col("terms")[F.least("width", F.lit(2)) - 1]
-    pairs = places.groupBy(first.term.alias("first"), last.term.alias("last"), (last.offset - first.offset).alias("apart"))
-    pairs = pairs.agg(F.collect_list(F.struct("window_id", first.offset.alias("offset"))).alias("windows"))
-    pairs = pairs.withColumn("probe_id", F.xxhash64("first", "last", "apart"))
-    sides = F.array(
-        F.struct(F.col("first").alias("term"), F.lit(0).alias("rank"), F.lit(0).alias("shift")),
-        F.struct(F.col("last").alias("term"), F.lit(1).alias("rank"), F.col("apart").alias("shift")),
-    )
-    return materialize(pairs.select("probe_id", "windows", F.inline(sides)), "probes")
+    places = windows.select("window_id", F.posexplode("words").alias("offset", "term")).join(frequencies, "term", "left")
+    place = F.struct(F.coalesce("frequency", F.lit(0)).alias("frequency"), "term", "offset")
+    places = places.groupBy("window_id").agg(F.slice(F.sort_array(F.collect_list(place)), 1, 3).alias("terms"))
+    places = places.withColumn("terms", F.when(F.size("terms") == 1, F.array_repeat(F.col("terms")[0], 2)).otherwise(F.col("terms")))
+    places = places.where(F.size(F.filter("terms", lambda t: t.frequency > 0)) >= 2)
+    offset = F.col("terms")[0].offset
+    sides = F.transform("terms", lambda t: F.struct(t.term.alias("term"), (t.offset - offset).alias("shift")))
+    probes = places.groupBy(sides.alias("sides")).agg(F.collect_list(F.struct("window_id", offset.alias("offset"))).alias("windows"))
+    probes = probes.select(F.xxhash64("sides").alias("probe_id"), "windows", F.posexplode("sides").alias("rank", "side"))
+    return materialize(probes.select("probe_id", "windows", "rank", "side.term", "side.shift"), "probes")
 
 
 def _matches(index: DataFrame, probes: DataFrame, near: int) -> DataFrame:
     """Documents and windows whose rarest terms meet.
 
     Returns ``doc_id, window_id, starts``: the starts on which the shifted lists
-    agree, none where they only come within ``near`` words of each other.
+    agree, none where two of them only come within ``near`` words of each other.
     """
     shifted = index.join(probes.drop("windows"), "term")
     shifted = shifted.select("doc_id", "probe_id", "rank", (F.col("position") - F.col("shift")).alias("place"))
     lists = shifted.groupBy("doc_id", "probe_id").agg(
-        *(F.collect_set(F.when(F.col("rank") == k, F.col("place"))).alias(f"places_{k}") for k in range(2))
+        *(F.collect_set(F.when(F.col("rank") == k, F.col("place"))).alias(f"places_{k}") for k in range(3))
     )
-    lists = lists.where((F.size("places_0") > 0) & (F.size("places_1") > 0)).withColumn("places", F.array_intersect("places_0", "places_1"))
+    lists = lists.where(sum((F.size(f"places_{k}") > 0).cast("int") for k in range(3)) >= 2)
+    agreed = F.array_intersect("places_0", "places_1")
+    lists = lists.withColumn("places", F.when(F.size("places_2") > 0, F.array_intersect(agreed, "places_2")).otherwise(agreed))
     # In order of place, lists that come close have neighbours from different lists that are close.
-    marked = [F.transform(f"places_{k}", lambda s: F.struct(s.alias("place"), F.lit(k).alias("list"))) for k in range(2)]
+    marked = [F.transform(f"places_{k}", lambda s: F.struct(s.alias("place"), F.lit(k).alias("list"))) for k in range(3)]
     lists = lists.withColumn("merged", F.when(F.size("places") == 0, F.array_sort(F.concat(*marked))))
     gaps = F.zip_with("merged", F.slice("merged", 2, 1 << 30), lambda a, b: (a.list != b.list) & (b.place - a.place <= near))
     close = F.coalesce(F.exists(gaps, lambda g: g), F.lit(False))

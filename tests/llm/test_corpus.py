@@ -99,6 +99,20 @@ def test_contamination(spark):
     assert {r.n_hit for r in find_passages(documents(spark, rows), tests.limit(0)).collect()} == {0}
 
 
+def test_passages_with_a_replaced_word(spark):
+    # A made-up passage of one window, in which each word in turn is replaced; its later words are more common.
+    passage = [f"term{k}" for k in range(10)]
+    rows = [" ".join(["new" if k == at else word for k, word in enumerate(passage)]) for at in range(10)]
+    rows += [" ".join(passage), "nothing of it", *(" ".join(passage[k:k + 1]) for k in range(10) for _ in range(k))]
+    items = spark.createDataFrame([(1, " ".join(passage)), (2, "term0 term1 gone " + " ".join(f"more{k}" for k in range(7)))], "item_id long, text string")
+    more = "term0 term1 here " + " ".join(f"more{k}" for k in range(7))
+    got = {r.doc_id: (r.n_hit, r.n_near) for r in find_passages(documents(spark, list(enumerate([*rows, more]))), items.where("item_id = 1")).collect()}
+    assert [got[i] for i in range(12)] == [(0, 1)] * 10 + [(10, 0), (0, 0)]
+    # No document has the word "gone".
+    got = find_passages(documents(spark, [(1, more), (2, "nothing of it")]), items.where("item_id = 2")).collect()
+    assert {r.doc_id: (r.n_hit, r.n_near) for r in got} == {1: (0, 1), 2: (0, 0)}
+
+
 def test_personal_data(spark):
     # Made-up addresses and numbers.
     rows = ["a@b.com_x@c.de +1 (456) 555-2186", "1.2.3.4.5.6.7.8 300.1.1.1", "\U0001f600 4111 1111 1111 1111, 4111111111111112", None, "", "@" * 50]
