@@ -150,7 +150,11 @@ def combined_status_stream(
     available_now: bool = False,
     **options: str,
 ) -> DataFrame:
-    """Labelled pairs from the watermarked stream join, with status messages; resumes like the alert jobs."""
+    """Labelled pairs from the watermarked stream join, with status messages; resumes like the alert jobs.
+
+    A backlog over ``BACKLOG_BYTES`` is read in several micro-batches and loses the
+    pairs of late readings; ``batch.interval_join`` gives them all.
+    """
     use_utc(spark)
     temperature, humidity = _bounded_topics(spark, data_dir, spec, options)
     rows = status_stream(temperature, humidity, spec, spec.labels)
@@ -163,7 +167,11 @@ def combined_status_stream(
 def interval_join_stream(
     spark: SparkSession, data_dir: str, spec: MonitorSpec = MonitorSpec(), **options: str
 ) -> DataFrame:
-    """Pairs from the watermarked stream-stream interval join."""
+    """Pairs from the watermarked stream-stream interval join.
+
+    A backlog over ``BACKLOG_BYTES`` is read in several micro-batches and loses the
+    pairs of late readings; ``batch.interval_join`` gives them all.
+    """
     use_utc(spark)
     rows = pair_stream(*_bounded_topics(spark, data_dir, spec, options), spec)
     pairs = _run_job(
