@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, data_dir)`` and returns a DataFrame.  Every stage's
 output is written and read again before the next one starts, so a lost executor
 costs at most part of one stage.
+
+Ids can be null or repeated, so the stages tell rows apart by a key of their own.  The
+first stage writes it once with the documents, and the last one drops it.
 """
 
 from __future__ import annotations
@@ -18,21 +21,26 @@ from sensorstream.llm.sharding import assign_shards
 from sensorstream.llm.toxicity import score_toxicity, train_toxicity
 from sensorstream.session import materialize
 
+ROW_KEY = "row_key"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are likelier toxic than not."""
-    scores = score_toxicity(docs, train_toxicity(docs, read(spark, data_dir, "labels")))
+    docs = _keyed(docs)
+    scores = score_toxicity(_by_key(docs), train_toxicity(docs, read(spark, data_dir, "labels")))
     return _without(docs, scores.where("score >= 0.5"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group that shares at least 80 % of its five-word shingles."""
-    return _without(docs, near_duplicate_groups(docs, width=5, percent=80).where("not kept"))
+    docs = _keyed(docs)
+    return _without(docs, near_duplicate_groups(_by_key(docs), width=5, percent=80).where("not kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold passages of the benchmark."""
-    return _without(docs, find_passages(docs, read(spark, data_dir, "benchmark")).where("n_hit > 0"))
+    docs = _keyed(docs)
+    return _without(docs, find_passages(_by_key(docs), read(spark, data_dir, "benchmark")).where("n_hit > 0"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,11 +50,23 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def place_on_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add the shard that each document belongs to."""
-    return assign_shards(docs, SHARDS, F.col("doc_id"))
+    return assign_shards(docs.drop(ROW_KEY), SHARDS, F.col("doc_id"))
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a key for each row, written so that it stays the same."""
+    return docs if ROW_KEY in docs.columns else materialize(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "documents")
+
+
+def _by_key(docs: DataFrame) -> DataFrame:
+    """The texts, with the key of each row in place of its id."""
+    return docs.select(F.col(ROW_KEY).alias("doc_id"), "text")
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(materialize(dropped.select("doc_id"), "dropped"), "doc_id", "left_anti").select(*docs.columns)
+    """The documents whose row keys are not among the ids of ``dropped``."""
+    dropped = materialize(dropped.select(F.col("doc_id").alias(ROW_KEY)), "dropped")
+    return docs.join(dropped, ROW_KEY, "left_anti").select(*docs.columns)
 
 
 STAGES = [
