@@ -36,7 +36,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     wins, then the one with the longer host, then ``block``.
 
     Returns ``page_id, host, path, rule, verdict``, with a null ``rule`` and the
-    default verdict where none fits.  Rows equal in id and URL are returned once.
+    default verdict where none fits, one row per row of ``pages``.
     """
     rules = rules.where("host is not null and path is not null and verdict is not null").select(
         F.concat("host", "path").alias("rule"), F.length("host").alias("host_length"), "verdict", F.size(F.split("host", r"\.")).alias("labels"), F.length("path").alias("path_length")
@@ -46,14 +46,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     rules = rules.withColumn("rule_digest", _digest(F.col("rule"), F.col("host_length"))).withColumn("prefix", F.substring("rule_digest", 1, PREFIX_DIGITS))
 
     host, path = url_parts(F.col("url"))
-    pages = pages.select("page_id", "url", host.alias("host"), path.alias("path")).withColumn("parts", F.split("host", r"\."))
+    pages = pages.groupBy("page_id", "url").agg(F.count("*").alias("rows"))
+    pages = pages.select("page_id", "url", "rows", host.alias("host"), path.alias("path")).withColumn("parts", F.split("host", r"\."))
     expressions = F.array(*(_expression(labels, length) for labels, length in shapes)) if shapes else F.array().cast("array<string>")
     pages = pages.withColumn("digest", F.explode_outer(F.array_compact(expressions))).drop("parts")
     pages = pages.withColumn("prefix", F.substring("digest", 1, PREFIX_DIGITS))
 
     matched = pages.join(rules, "prefix", "left").withColumn("fits", F.col("digest") == F.col("rule_digest"))
     rank = F.when(F.col("fits"), F.struct(F.length("rule").alias("length"), "host_length", (F.col("verdict") == BLOCK).alias("blocks"), "rule", "verdict"))
-    best = matched.groupBy("page_id", "url", "host", "path").agg(F.max(rank).alias("best"))
+    best = matched.groupBy("page_id", "url", "rows", "host", "path").agg(F.max(rank).alias("best"))
+    best = best.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
     return best.select("page_id", "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
 
 

@@ -206,6 +206,8 @@ def test_url_rules(spark):
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     assert {r.page_id: (r.rule, r.verdict) for r in judge_urls(pages, rules).collect()} == dict(enumerate(urls.values()))
     assert {r.verdict for r in judge_urls(pages, rules.limit(0)).collect()} == {"allow"}
+    repeated = judge_urls(pages.unionByName(pages.where("page_id in (0, 4)")), rules).collect()
+    assert Counter(r.page_id for r in repeated) == Counter([*range(len(urls)), 0, 4])
 
 
 def test_chat_round_trip(spark):
