@@ -40,6 +40,8 @@ REPORTS = {
     "clock_skew": batch.clock_skew,
     "late_pairs": batch.late_pairs,
     "warehouse_daily": batch.warehouse_daily,
+    "goods_exposure": batch.goods_exposure,
+    "warehouse_board": batch.warehouse_board,
     "publish_readings": batch.publish_readings,
     "wire_timestamp": batch.wire_timestamp,
 }

@@ -1,7 +1,10 @@
 """DataFrame -> DataFrame operators; each works on batch and streaming input."""
 
 from sensorstream.operators.alerts import exceedances
+from sensorstream.operators.backfill import missing_rows
 from sensorstream.operators.classify import classify, status_code
+from sensorstream.operators.climate import hourly_parts, merge_hours
+from sensorstream.operators.conditions import goods_exposure, warehouse_board
 from sensorstream.operators.decode import (
     decode,
     decode_failures,
@@ -13,7 +16,7 @@ from sensorstream.operators.encode import encode_readings
 from sensorstream.operators.episodes import alert_runs
 from sensorstream.operators.interval_join import interval_join
 from sensorstream.operators.lateness import flag_late, late_readings, lost_pairs
-from sensorstream.operators.quality import clocks_ahead, repeated_deliveries
+from sensorstream.operators.quality import clocks_ahead, is_ahead, repeated_deliveries
 from sensorstream.operators.silence import silent_gaps, silent_minutes_by_day
 from sensorstream.operators.reports import (
     alert_messages,
@@ -39,8 +42,13 @@ __all__ = [
     "exceedances",
     "interval_join",
     "flag_late",
+    "goods_exposure",
+    "hourly_parts",
+    "is_ahead",
     "late_readings",
     "lost_pairs",
+    "merge_hours",
+    "missing_rows",
     "payload_schema",
     "repeated_deliveries",
     "silent_gaps",
@@ -49,4 +57,5 @@ __all__ = [
     "status_code",
     "status_messages",
     "status_report",
+    "warehouse_board",
 ]

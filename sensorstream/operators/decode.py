@@ -38,16 +38,22 @@ def payload_schema(spec: SensorSpec) -> T.StructType:
 
 
 _TIME_ONLY = T.StructType([T.StructField(WIRE_TIME_FIELD, T.StringType())])
+# Field of the element that closes the array a value is read in.
+_END = "_end"
 
 
 def _payload(value: Column, schema: T.StructType) -> Column:
-    """The value as an array of payloads: one element if it is one JSON object.
+    """The value as an array of payloads: two elements, the second marked, if it is one JSON object.
 
-    Read on its own, an object followed by other text would pass; between
-    brackets the whole value has to be valid.  A top-level array becomes an
-    array in an array, which is no payload.
+    The parser stops at the end of the first complete value, so text after an
+    object, or after a bracket that closes early, would pass unseen.  The value is
+    therefore read as the first element of an array whose second element names the
+    value's length: only a value that is one whole object leaves both in place.  A
+    top-level array becomes an array in an array, which is no payload.
     """
-    return F.from_json(F.concat(F.lit("["), value.cast("string"), F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    end = F.concat(F.lit(f',{{"{_END}":'), F.octet_length(value).cast("string"), F.lit("}]"))
+    closed = T.StructType([*schema.fields, T.StructField(_END, T.LongType())])
+    return F.from_json(F.concat(F.lit("["), value.cast("string"), end), T.ArrayType(closed), {"allowSingleQuotes": "false"})
 
 
 def _parsed(records: DataFrame, schema: T.StructType, *keep) -> DataFrame:
@@ -62,9 +68,11 @@ def _parsed(records: DataFrame, schema: T.StructType, *keep) -> DataFrame:
     one-element ``explode`` keeps it to one parse per record.  That array
     always has one element (possibly NULL), so no record is dropped.
     """
-    parsed = records.select(*keep, F.explode(F.array(_payload(F.col("value"), schema))).alias("_payloads"))
-    one = F.when(F.size("_payloads") == 1, F.col("_payloads")[0])
-    return parsed.withColumn("_p", one).drop("_payloads")
+    payloads = F.struct(_payload(F.col("value"), schema).alias("read"), F.octet_length("value").cast("bigint").alias("length"))
+    parsed = records.select(*keep, F.explode(F.array(payloads)).alias("_payload"))
+    found = F.col("_payload.read")
+    whole = (F.size(found) == 2) & (F.get(found, F.lit(1))[_END] == F.col("_payload.length"))
+    return parsed.withColumn("_p", F.when(whole, F.get(found, F.lit(0)))).drop("_payload")
 
 
 def decode(envelopes: DataFrame, spec: SensorSpec, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -249,6 +249,28 @@ def clock_skew(spark: SparkSession, data_dir: str, max_ahead_s: float = 60.0) ->
     return ops.clocks_ahead(parts[0].unionByName(parts[1]), max_ahead_s)
 
 
+def _both_sensors(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
+    """Decoded readings of both topics: ``sensor, warehouse_id, value, event_time`` and the columns ``more``."""
+    use_utc(spark)
+    parts = [
+        readings(spark, data_dir, spec).select(
+            F.lit(spec.name).alias("sensor"), "warehouse_id", F.col(spec.column).alias("value"), "event_time", *more
+        )
+        for spec in SENSORS
+    ]
+    return parts[0].unionByName(parts[1])
+
+
+def goods_exposure(spark: SparkSession, data_dir: str, max_age_s: float = 10.0) -> DataFrame:
+    """Per warehouse and day, how long its goods were in critical, hot, humid and safe conditions."""
+    return ops.goods_exposure(_both_sensors(spark, data_dir), max_age_s)
+
+
+def warehouse_board(spark: SparkSession, data_dir: str, join: JoinSpec = DEFAULT_JOIN) -> DataFrame:
+    """The present state of every warehouse: latest matched readings, their status, last broker time."""
+    return ops.warehouse_board(_both_sensors(spark, data_dir, "ingest_time"), join.tolerance_s)
+
+
 def late_pairs(
     spark: SparkSession,
     data_dir: str,

@@ -387,3 +387,140 @@ FROM per_day p
 LEFT JOIN critical c USING (warehouse_id, day)
 FULL OUTER JOIN quiet q ON p.warehouse_id = q.warehouse_id AND p.day = q.day
 """
+
+_READINGS = f"""
+SELECT 'temperature' AS sensor, warehouse_id, temperature AS value, event_time, ingest_time, value AS payload
+FROM ({_TEMPERATURE})
+UNION ALL
+SELECT 'humidity', warehouse_id, humidity, event_time, ingest_time, value FROM ({_HUMIDITY})
+"""
+
+# Every payload that decodes fully, once.
+READING_HISTORY_SQL = f"""
+SELECT sensor, warehouse_id, value, event_time, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day,
+       min(ingest_time) AS received_at
+FROM ({_READINGS})
+WHERE warehouse_id IS NOT NULL AND value IS NOT NULL AND event_time IS NOT NULL
+GROUP BY sensor, payload, warehouse_id, value, event_time
+"""
+
+# Hourly climate from those readings, without the sensors' fault codes.
+CLIMATE_HISTORY_SQL = f"""
+SELECT warehouse_id, date_trunc('hour', event_time) AS hour,
+       count(*) FILTER (WHERE sensor = 'temperature') AS temperature_readings,
+       min(value) FILTER (WHERE sensor = 'temperature') AS temperature_min,
+       avg(value) FILTER (WHERE sensor = 'temperature') AS temperature_mean,
+       max(value) FILTER (WHERE sensor = 'temperature') AS temperature_max,
+       count(*) FILTER (WHERE sensor = 'humidity') AS humidity_readings,
+       min(value) FILTER (WHERE sensor = 'humidity') AS humidity_min,
+       avg(value) FILTER (WHERE sensor = 'humidity') AS humidity_mean,
+       max(value) FILTER (WHERE sensor = 'humidity') AS humidity_max
+FROM ({READING_HISTORY_SQL}) WHERE value NOT IN (-127, 999)
+GROUP BY 1, 2
+"""
+
+# Time in each status per warehouse and UTC day: a value holds until the next
+# reading of its sensor, for ten seconds at most.
+GOODS_EXPOSURE_SQL = f"""
+WITH points AS (
+  SELECT sensor, warehouse_id, event_time, max(value) AS value
+  FROM ({_READINGS})
+  WHERE warehouse_id IS NOT NULL AND value IS NOT NULL AND event_time IS NOT NULL
+  GROUP BY ALL
+), held AS (
+  SELECT *, epoch_us(event_time) AS since,
+         least(epoch_us(event_time) + 10000000,
+               epoch_us(lead(event_time) OVER (PARTITION BY sensor, warehouse_id ORDER BY event_time))) AS until
+  FROM points
+), both_known AS (
+  SELECT t.warehouse_id, t.value AS temperature, h.value AS humidity,
+         greatest(t.since, h.since) AS since, least(t.until, h.until) AS until
+  FROM held t JOIN held h
+    ON t.sensor = 'temperature' AND h.sensor = 'humidity' AND t.warehouse_id = h.warehouse_id
+   AND t.since < h.until AND h.since < t.until
+), days AS (
+  SELECT *, unnest([since // 86400000000, (until - 1) // 86400000000]) AS day_number,
+         unnest([true, since // 86400000000 <> (until - 1) // 86400000000]) AS counts
+  FROM both_known
+), timed AS (
+  SELECT warehouse_id, day_number, {_CODE} AS status_code,
+         least(until, (day_number + 1) * 86400000000) - greatest(since, day_number * 86400000000) AS micros
+  FROM days WHERE counts
+)
+SELECT warehouse_id, CAST(make_timestamp(day_number * 86400000000) AS DATE) AS day,
+       coalesce(sum(micros) FILTER (WHERE status_code = 'critical'), 0) / 1000000 AS critical_seconds,
+       coalesce(sum(micros) FILTER (WHERE status_code = 'high_temperature'), 0) / 1000000 AS high_temperature_seconds,
+       coalesce(sum(micros) FILTER (WHERE status_code = 'high_humidity'), 0) / 1000000 AS high_humidity_seconds,
+       coalesce(sum(micros) FILTER (WHERE status_code = 'safe'), 0) / 1000000 AS safe_seconds
+FROM timed GROUP BY warehouse_id, day_number
+"""
+
+# The latest pair of every warehouse that any record names, and its last broker time.
+WAREHOUSE_BOARD_SQL = f"""
+WITH heard AS (
+  SELECT warehouse_id, max(ingest_time) AS last_received
+  FROM ({_READINGS}) WHERE warehouse_id IS NOT NULL GROUP BY warehouse_id
+), pairs AS (
+  SELECT t.warehouse_id, t.temperature, h.humidity, t.event_time, h.event_time AS humidity_time
+  FROM ({_TEMPERATURE}) t JOIN ({_HUMIDITY}) h
+    ON t.warehouse_id = h.warehouse_id
+   AND t.event_time BETWEEN h.event_time - INTERVAL 10 SECOND AND h.event_time + INTERVAL 10 SECOND
+), latest AS (
+  SELECT *, {_CODE} AS status_code FROM pairs
+  QUALIFY row_number() OVER (PARTITION BY warehouse_id ORDER BY event_time DESC, humidity_time DESC,
+                             temperature DESC NULLS LAST, humidity DESC NULLS LAST) = 1
+)
+SELECT heard.warehouse_id, temperature, humidity, event_time, humidity_time, status_code,
+  CASE status_code
+    WHEN 'critical' THEN 'PERINGATAN KRITIS - Bahaya tinggi! Barang berisiko rusak'
+    WHEN 'high_temperature' THEN 'Suhu tinggi, kelembaban normal'
+    WHEN 'high_humidity' THEN 'Kelembaban tinggi, suhu aman'
+    WHEN 'safe' THEN 'Aman' END AS status,
+  last_received
+FROM heard LEFT JOIN latest USING (warehouse_id)
+"""
+
+# Records of the alert topic when all input arrives in one micro-batch.
+ALERT_TOPIC_SQL = f"""
+SELECT 'peringatan-gudang' AS topic, CAST(NULL AS BLOB) AS key, encode(message) AS value
+FROM ({MONITOR_OUTPUTS_SQL})
+WHERE output <> 'combined_status' OR status_code = 'critical'
+"""
+
+# Times after which a sensor was not heard for over five minutes, by broker time.
+SILENCE_ALARMS_SQL = f"""
+WITH heard AS (
+  SELECT DISTINCT warehouse_id, sensor, ingest_time FROM ({_READINGS}) WHERE warehouse_id IS NOT NULL
+), ordered AS (
+  SELECT *, lead(ingest_time) OVER (PARTITION BY warehouse_id, sensor ORDER BY ingest_time) AS next_heard FROM heard
+)
+SELECT warehouse_id, sensor, ingest_time AS last_heard
+FROM ordered
+WHERE (next_heard IS NULL OR next_heard > ingest_time + INTERVAL 300 SECOND)
+  AND ingest_time + INTERVAL 310 SECOND < (SELECT max(ingest_time) FROM ({_READINGS}))
+"""
+
+# Statuses without the readings whose clocks run over a minute ahead, and those readings.
+GUARDED_STATUS_SQL = f"""
+WITH t AS (SELECT * FROM ({_TEMPERATURE})), h AS (SELECT * FROM ({_HUMIDITY})), pairs AS (
+  SELECT t.warehouse_id, t.temperature, h.humidity, t.event_time
+  FROM t JOIN h
+    ON t.warehouse_id = h.warehouse_id
+   AND t.event_time BETWEEN h.event_time - INTERVAL 10 SECOND AND h.event_time + INTERVAL 10 SECOND
+  WHERE t.event_time <= t.ingest_time + INTERVAL 60 SECOND AND h.event_time <= h.ingest_time + INTERVAL 60 SECOND
+)
+SELECT 'status' AS output, CAST(NULL AS VARCHAR) AS sensor, warehouse_id, temperature, humidity, event_time,
+  CAST(NULL AS TIMESTAMPTZ) AS ingest_time, status_code,
+  CASE status_code
+    WHEN 'critical' THEN 'PERINGATAN KRITIS - Bahaya tinggi! Barang berisiko rusak'
+    WHEN 'high_temperature' THEN 'Suhu tinggi, kelembaban normal'
+    WHEN 'high_humidity' THEN 'Kelembaban tinggi, suhu aman'
+    ELSE 'Aman' END AS status
+FROM (SELECT *, {_CODE} AS status_code FROM pairs)
+UNION ALL
+SELECT 'clock_ahead', 'temperature', warehouse_id, temperature, NULL, event_time, ingest_time, NULL, NULL
+FROM t WHERE event_time > ingest_time + INTERVAL 60 SECOND
+UNION ALL
+SELECT 'clock_ahead', 'humidity', warehouse_id, NULL, humidity, event_time, ingest_time, NULL, NULL
+FROM h WHERE event_time > ingest_time + INTERVAL 60 SECOND
+"""

@@ -6,24 +6,35 @@ sink's contents as a batch DataFrame.  The jobs are the ones that the live
 monitor runs, on the same triggers; ``available_now`` reads without waiting
 for them.
 
-Extra keyword arguments are file source options.  ``maxFilesPerTrigger`` or
-``maxBytesPerTrigger`` bounds each micro-batch of a backlog, so the status
-join's state holds one micro-batch and its band at a time.
+Extra keyword arguments are file source options.  Without them everything that has
+landed is one micro-batch.  ``maxFilesPerTrigger`` or ``maxBytesPerTrigger`` bounds each
+micro-batch of a backlog, so the status join's state holds one micro-batch and its band
+at a time; readings that are late between micro-batches then lose their pairs, which
+``status_backfill`` adds.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorstream.plans.batch import TOPIC_TABLES
+from sensorstream import operators as ops
+from sensorstream.functions.messages import status_message
+from sensorstream.operators.climate import FAULT_CODES
+from sensorstream.plans.batch import TOPIC_TABLES, combined_status
 from sensorstream.session import new_run_folder, use_utc
-from sensorstream.sources.sinks import read_sink
+from sensorstream.sources.sinks import BatchSink, read_sink
 from sensorstream.sources.topics import ENVELOPE_SCHEMA, TopicSource, read_topic
 from sensorstream.specs import HUMIDITY, TEMPERATURE, MonitorSpec, SensorSpec
+from sensorstream.streaming.alert_topic import ALERT_TOPIC, read_alert_topic, start_alert_topic
+from sensorstream.streaming.history import ReadingHistory, start_history
 from sensorstream.streaming.jobs import (
+    SESSION_SETTINGS,
+    ahead_stream,
     alert_stream,
     pair_stream,
+    silence_stream,
     start_job,
     status_stream,
     trigger_options,
@@ -36,9 +47,27 @@ from sensorstream.streaming.monitor import (
     start_monitor,
 )
 
+AHEAD_SINK_SCHEMA = T.StructType(
+    [
+        T.StructField("sensor", T.StringType()),
+        T.StructField("warehouse_id", T.StringType()),
+        T.StructField("temperature", T.IntegerType()),
+        T.StructField("humidity", T.IntegerType()),
+        T.StructField("event_time", T.TimestampType()),
+        T.StructField("ingest_time", T.TimestampType()),
+    ]
+)
+
+SILENCE_SINK_SCHEMA = T.StructType(
+    [
+        T.StructField("warehouse_id", T.StringType()),
+        T.StructField("sensor", T.StringType()),
+        T.StructField("last_heard", T.TimestampType()),
+    ]
+)
 
-# Size of one micro-batch of the joins' inputs, unless the caller sets one.
-BACKLOG_BYTES = str(1 << 30)
+# Micro-batch number of status rows that were added after the stream; its own start at 0.
+BACKFILL_BATCH = -1
 
 
 def landed_source(data_dir: str, spec: SensorSpec, **options: str) -> TopicSource:
@@ -150,13 +179,9 @@ def combined_status_stream(
     available_now: bool = False,
     **options: str,
 ) -> DataFrame:
-    """Labelled pairs from the watermarked stream join, with status messages; resumes like the alert jobs.
-
-    A backlog over ``BACKLOG_BYTES`` is read in several micro-batches and loses the
-    pairs of late readings; ``batch.interval_join`` gives them all.
-    """
+    """Labelled pairs from the watermarked stream join, with status messages; resumes like the alert jobs."""
     use_utc(spark)
-    temperature, humidity = _bounded_topics(spark, data_dir, spec, options)
+    temperature, humidity = _both_topics(spark, data_dir, spec, options)
     rows = status_stream(temperature, humidity, spec, spec.labels)
     return _run_job(
         spark, "combined_status", rows, STATUS_SINK_SCHEMA, interval_s, checkpoint_root, output_root, available_now,
@@ -167,13 +192,9 @@ def combined_status_stream(
 def interval_join_stream(
     spark: SparkSession, data_dir: str, spec: MonitorSpec = MonitorSpec(), **options: str
 ) -> DataFrame:
-    """Pairs from the watermarked stream-stream interval join.
-
-    A backlog over ``BACKLOG_BYTES`` is read in several micro-batches and loses the
-    pairs of late readings; ``batch.interval_join`` gives them all.
-    """
+    """Pairs from the watermarked stream-stream interval join."""
     use_utc(spark)
-    rows = pair_stream(*_bounded_topics(spark, data_dir, spec, options), spec)
+    rows = pair_stream(*_both_topics(spark, data_dir, spec, options), spec)
     pairs = _run_job(
         spark, "interval_join", rows, PAIR_SINK_SCHEMA, 0, None, None, True,
         stateful=True, state_partitions=spec.state_partitions,
@@ -181,12 +202,137 @@ def interval_join_stream(
     return pairs.select(*PAIR_SINK_SCHEMA.fieldNames())
 
 
-def _bounded_topics(spark: SparkSession, data_dir: str, spec: MonitorSpec, options: dict) -> list[DataFrame]:
-    """Both topics, read in micro-batches of at most about ``BACKLOG_BYTES`` each."""
-    options = {"maxBytesPerTrigger": BACKLOG_BYTES} | options if "maxFilesPerTrigger" not in options else options
+def _both_topics(spark: SparkSession, data_dir: str, spec: MonitorSpec, options: dict) -> list[DataFrame]:
     return [read_topic(spark, landed_source(data_dir, sensor, **options)) for sensor in (spec.temperature, spec.humidity)]
 
 
+def _drained(monitor: Monitor, available_now: bool) -> Monitor:
+    """Wait until the queries of a monitor have read their input, and stop them."""
+    if not available_now:
+        try:
+            for query in monitor.queries.values():
+                query.processAllAvailable()
+        finally:
+            monitor.stop()
+    monitor.wait()
+    return monitor
+
+
+def reading_history(spark: SparkSession, data_dir: str, root: str | None = None, **options: str) -> DataFrame:
+    """Every reading of both topics once, loaded into a lasting history.
+
+    A call with the ``root`` of an earlier one adds what has landed since.  The records
+    set aside are in ``ReadingHistory(spark, root).quarantine()``.
+    """
+    return _loaded(spark, data_dir, root, options).readings()
+
+
+def climate_history(
+    spark: SparkSession, data_dir: str, root: str | None = None, fault_codes: tuple[int, ...] = FAULT_CODES, **options: str
+) -> DataFrame:
+    """Lowest, mean and highest temperature and humidity of each warehouse and hour.
+
+    Loads the reading history as ``reading_history`` does; only hours with new readings
+    get new aggregates.
+    """
+    return _loaded(spark, data_dir, root, options, fault_codes).climate()
+
+
+def _loaded(
+    spark: SparkSession, data_dir: str, root: str | None, options: dict, fault_codes: tuple[int, ...] = FAULT_CODES
+) -> ReadingHistory:
+    history = ReadingHistory(spark, root or new_run_folder(spark, "history"), fault_codes)
+    sources = [landed_source(data_dir, sensor, **options) for sensor in (TEMPERATURE, HUMIDITY)]
+    _finish(start_history(spark, *sources, history, trigger_options(available_now=True)))
+    return history
+
+
+def alert_topic(
+    spark: SparkSession,
+    data_dir: str,
+    spec: MonitorSpec = MonitorSpec(),
+    topic: str = ALERT_TOPIC,
+    run_root: str | None = None,
+    available_now: bool = False,
+    **options: str,
+) -> DataFrame:
+    """Alerts and critical statuses as published to the alert topic; resumes on the same ``run_root``."""
+    run = run_root or new_run_folder(spark, "alert-topic")
+    sources = [landed_source(data_dir, sensor, **options) for sensor in (spec.temperature, spec.humidity)]
+    _drained(
+        start_alert_topic(
+            spark, *sources, f"{run}/checkpoints", f"{run}/outbox", topic=topic, spec=spec, available_now=available_now
+        ),
+        available_now,
+    )
+    return read_alert_topic(spark, f"{run}/outbox")
+
+
+def guarded_status_stream(
+    spark: SparkSession,
+    data_dir: str,
+    spec: MonitorSpec = MonitorSpec(max_ahead_s=60.0),
+    run_root: str | None = None,
+    **options: str,
+) -> DataFrame:
+    """Labelled pairs, and the readings that were set aside because their clocks run ahead.
+
+    ``output`` is ``status`` or ``clock_ahead``.  Both are jobs of their own; a call on the
+    same ``run_root`` as an earlier one resumes them.
+    """
+    use_utc(spark)
+    run = run_root or new_run_folder(spark, "guarded-status")
+    jobs = {
+        "status": (status_stream(*_both_topics(spark, data_dir, spec, options), spec, spec.labels), STATUS_SINK_SCHEMA),
+        "clock_ahead": (ahead_stream(*_both_topics(spark, data_dir, spec, options), spec), AHEAD_SINK_SCHEMA),
+    }
+    parts = []
+    for name, (rows, schema) in jobs.items():
+        table = _run_job(
+            spark, name, rows, schema, 0, f"{run}/checkpoints", f"{run}/output", True,
+            stateful=name == "status", state_partitions=spec.state_partitions,
+        )
+        parts.append(table.drop("message", "batch_id", "emitted_at").withColumn("output", F.lit(name)))
+    columns = ("sensor", "warehouse_id", "temperature", "humidity", "event_time", "ingest_time", "status_code", "status")
+    return parts[0].unionByName(parts[1], allowMissingColumns=True).select("output", *columns)
+
+
+def silence_alarm_stream(
+    spark: SparkSession,
+    data_dir: str,
+    min_gap_s: float = 300.0,
+    checkpoint_root: str | None = None,
+    output_root: str | None = None,
+    **options: str,
+) -> DataFrame:
+    """An alarm for each time that a sensor of a warehouse fell silent; resumes like the alert jobs."""
+    use_utc(spark)
+    rows = silence_stream(*_both_topics(spark, data_dir, MonitorSpec(), options), min_gap_s)
+    alarms = _run_job(
+        spark, "silence_alarm", rows, SILENCE_SINK_SCHEMA, 0, checkpoint_root, output_root, True,
+        stateful=True, settings=SESSION_SETTINGS,
+    )
+    return alarms.select(*SILENCE_SINK_SCHEMA.fieldNames())
+
+
+def status_backfill(spark: SparkSession, data_dir: str, status_table: str, spec: MonitorSpec = MonitorSpec()) -> DataFrame:
+    """Add the pairs that the status stream lost to late readings to the table that it wrote.
+
+    ``status_table`` is the sink folder of ``combined_status_stream``.  Added rows form a
+    partition of their own, which a later run replaces as a whole: a run repeated on the
+    same topics, also after a crash, changes nothing.
+
+    Returns the completed table; ``added_by`` is ``stream`` or ``backfill``.
+    """
+    columns = [name for name in STATUS_SINK_SCHEMA.fieldNames() if name != "message"]
+    stored = read_sink(spark, status_table, STATUS_SINK_SCHEMA).where(F.col("batch_id") != BACKFILL_BATCH)
+    lost = ops.missing_rows(combined_status(spark, data_dir, spec.join).select(*columns), stored)
+    message = status_message(*(F.col(name) for name in ("warehouse_id", "temperature", "humidity", "status")))
+    BatchSink(status_table)(lost.withColumn("message", message), BACKFILL_BATCH)
+    added_by = F.when(F.col("batch_id") == BACKFILL_BATCH, "backfill").otherwise("stream")
+    return read_sink(spark, status_table, STATUS_SINK_SCHEMA).select(*columns, added_by.alias("added_by"))
+
+
 def run_monitor_to_end(
     spark: SparkSession,
     temperature_source: TopicSource,
@@ -240,12 +386,18 @@ def monitor_restart(
 
 
 __all__ = [
+    "alert_topic",
+    "climate_history",
     "combined_status_stream",
+    "guarded_status_stream",
     "humidity_alert_stream",
     "interval_join_stream",
     "landed_source",
     "monitor_restart",
+    "reading_history",
     "run_monitor_to_end",
+    "silence_alarm_stream",
+    "status_backfill",
     "temperature_alert_stream",
     "topic_source",
     "warehouse_monitor",

@@ -19,7 +19,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Streaming state in RocksDB, saved as the changes of each micro-batch instead of whole snapshots.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def build_session(
@@ -52,11 +56,7 @@ def build_session(
     )
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    if rocksdb_state:
-        builder = builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE).config(
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true"
-        )
-    for key, value in (extra or {}).items():
+    for key, value in ((STATE_SETTINGS if rocksdb_state else {}) | (extra or {})).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,26 +39,25 @@ class BatchSink:
         )
 
 
+def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
+    """Read a table with its partition columns; one that nothing was written to yet is empty."""
+    try:
+        return spark.read.schema(schema).format(fmt).option("basePath", path).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_sink(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read what a ``BatchSink`` wrote; ``schema`` lists the data columns.
 
     ``batch_id`` and ``emitted_at`` are appended.  A sink that has not
     written anything yet reads as an empty DataFrame.
     """
-    full = T.StructType(
-        list(schema.fields)
-        + [T.StructField("emitted_at", T.TimestampType()), T.StructField("batch_id", T.LongType())]
-    )
-    from pyspark.errors import AnalysisException
-
-    try:
-        df = spark.read.schema(full).format(fmt).option("basePath", path).load(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], full)
-    cols = [f.name for f in schema.fields]
-    return df.select(*cols, "batch_id", "emitted_at")
+    stamps = [T.StructField("emitted_at", T.TimestampType()), T.StructField("batch_id", T.LongType())]
+    rows = read_table(spark, path, T.StructType([*schema.fields, *stamps]), fmt)
+    return rows.select(*schema.fieldNames(), "batch_id", "emitted_at")
 
 
 def publish(records: DataFrame, target: str, kafka_servers: str | None = None) -> None:

@@ -155,6 +155,10 @@ class MonitorSpec:
     ``state_partitions`` is the number of state partitions of the status
     join, fixed when its checkpoint is created; ``None`` takes
     the session's ``spark.sql.shuffle.partitions``.
+
+    ``max_ahead_s`` sets aside readings stamped more than that many seconds after
+    their broker received them: they pair with nothing and move no watermark.
+    ``None`` keeps them.
     """
 
     temperature: SensorSpec = TEMPERATURE
@@ -162,6 +166,7 @@ class MonitorSpec:
     join: JoinSpec = DEFAULT_JOIN
     labels: StatusLabels = LONG_LABELS
     state_partitions: int | None = None
+    max_ahead_s: float | None = None
     triggers_s: dict[str, float] = field(
         default_factory=lambda: {
             "temperature_alert": 5.0,

@@ -16,18 +16,18 @@ the exactly-once micro-batch sink, a checkpoint and a trigger.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorstream import operators as ops
 from sensorstream.functions.messages import status_message
-from sensorstream.session import ROCKSDB_STATE_STORE
+from sensorstream.session import STATE_SETTINGS
 from sensorstream.sources.sinks import BatchSink
-from sensorstream.specs import LONG_LABELS, JoinSpec, MonitorSpec, SensorSpec, StatusLabels
-
-
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+from sensorstream.specs import HUMIDITY, LONG_LABELS, TEMPERATURE, JoinSpec, MonitorSpec, SensorSpec, StatusLabels
 
 
 def trigger_options(seconds: float | None = None, available_now: bool = False) -> dict:
@@ -44,19 +44,62 @@ def trigger_options(seconds: float | None = None, available_now: bool = False) -
     return {"processingTime": f"{seconds:g} seconds"}
 
 
+@contextmanager
+def state_settings(spark: SparkSession, partitions: int | None = None, **more: str) -> Iterator[None]:
+    """Session settings under which a stateful query is started.
+
+    State is kept in RocksDB, off the JVM heap, and each micro-batch saves only its
+    changes.  ``partitions`` sets the number of state partitions when the checkpoint
+    is created, by default the session's ``spark.sql.shuffle.partitions``; a
+    checkpoint that exists keeps the number it was created with.  Spark reads these
+    settings from the session at start, so they are restored afterwards.
+    """
+    wanted = STATE_SETTINGS | more
+    if partitions:
+        wanted = wanted | {"spark.sql.shuffle.partitions": str(partitions)}
+    previous = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def alert_stream(records: DataFrame, spec: SensorSpec) -> DataFrame:
     """Topic records -> ``warehouse_id, <measurement>, event_time, message`` alerts."""
     return ops.alert_messages(ops.exceedances(ops.decode(records, spec), spec), spec)
 
 
-def watermarked(records: DataFrame, spec: SensorSpec, join: JoinSpec) -> DataFrame:
+def watermarked(records: DataFrame, spec: SensorSpec, join: JoinSpec, max_ahead_s: float | None = None) -> DataFrame:
     """Decoded readings with an event-time watermark of ``join.watermark_s``.
 
     Readings without a warehouse id cannot pair, so they are left out before
-    the watermark and do not move it.
+    the watermark and do not move it; neither do readings stamped more than
+    ``max_ahead_s`` after their broker time, if given.
+    """
+    readings = ops.decode(records, spec).where(F.col("warehouse_id").isNotNull())
+    if max_ahead_s is not None:
+        readings = readings.where(~F.coalesce(ops.is_ahead(max_ahead_s), F.lit(False)))
+    return readings.withWatermark("event_time", f"{join.watermark_s:g} seconds")
+
+
+def ahead_stream(temperature_records: DataFrame, humidity_records: DataFrame, spec: MonitorSpec) -> DataFrame:
+    """Readings of both sensors whose clocks run more than ``spec.max_ahead_s`` ahead of the broker's.
+
+    Columns: ``sensor, warehouse_id, temperature, humidity, event_time, ingest_time``;
+    the other sensor's measurement is NULL.
     """
-    delay = f"{join.watermark_s:g} seconds"
-    return ops.decode(records, spec).where(F.col("warehouse_id").isNotNull()).withWatermark("event_time", delay)
+    parts = []
+    for records, sensor in ((temperature_records, spec.temperature), (humidity_records, spec.humidity)):
+        ahead = ops.decode(records, sensor).where(ops.is_ahead(spec.max_ahead_s))
+        values = [
+            (F.col(other.column) if other is sensor else F.lit(None)).cast("int").alias(other.column)
+            for other in (spec.temperature, spec.humidity)
+        ]
+        parts.append(ahead.select(F.lit(sensor.name).alias("sensor"), "warehouse_id", *values, "event_time", "ingest_time"))
+    return parts[0].unionByName(parts[1])
 
 
 def pair_stream(
@@ -66,8 +109,8 @@ def pair_stream(
 ) -> DataFrame:
     """Watermarked stream-stream interval join of the two feeds."""
     return ops.interval_join(
-        watermarked(temperature_records, spec.temperature, spec.join),
-        watermarked(humidity_records, spec.humidity, spec.join),
+        watermarked(temperature_records, spec.temperature, spec.join, spec.max_ahead_s),
+        watermarked(humidity_records, spec.humidity, spec.join, spec.max_ahead_s),
         spec.join,
         spec.temperature,
         spec.humidity,
@@ -103,6 +146,31 @@ def status_stream(
     )
 
 
+SESSION_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+# Records of one sensor may arrive this many seconds out of broker-time order.
+BROKER_DELAY_S = 10
+
+
+def silence_stream(temperature_records: DataFrame, humidity_records: DataFrame, min_gap_s: float = 300.0) -> DataFrame:
+    """Sensors that fell silent: ``warehouse_id, sensor, last_heard``.
+
+    A sensor is heard with every record that names its warehouse, by broker time.  A
+    session of records without a gap over ``min_gap_s`` closes, and is output, once any
+    record is ``min_gap_s`` and ten seconds newer than its last one (Spark keeps watermarks
+    in milliseconds).  State holds one row for each sensor that is heard.  Start it with
+    ``SESSION_SETTINGS``, so that a busy sensor's records are merged before the shuffle.
+    """
+    parts = [
+        ops.decode(records, spec).select("warehouse_id", F.lit(spec.name).alias("sensor"), "ingest_time")
+        for records, spec in ((temperature_records, TEMPERATURE), (humidity_records, HUMIDITY))
+    ]
+    # A record exactly at the end of the gap still continues the session.
+    gap = f"{int(round(min_gap_s * 1_000_000))} microseconds"
+    heard = parts[0].unionByName(parts[1]).where("warehouse_id is not null").withWatermark("ingest_time", f"{BROKER_DELAY_S} seconds")
+    sessions = heard.groupBy("warehouse_id", "sensor", F.session_window("ingest_time", gap))
+    return sessions.agg(F.max("ingest_time").alias("last_heard")).select("warehouse_id", "sensor", "last_heard")
+
+
 def start_job(
     rows: DataFrame,
     sink_path: str,
@@ -111,6 +179,7 @@ def start_job(
     name: str | None = None,
     stateful: bool = False,
     state_partitions: int | None = None,
+    settings: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Start one streaming query writing ``rows`` through a ``BatchSink``.
 
@@ -118,12 +187,8 @@ def start_job(
     a restart on the same folder resumes where the last committed batch
     ended.
 
-    ``stateful`` queries (the status join) keep their state in RocksDB, off
-    the JVM heap.  ``state_partitions`` sets their number of state partitions
-    when the checkpoint is created, by default the session's
-    ``spark.sql.shuffle.partitions``; a checkpoint that exists keeps the
-    number it was created with.  Spark reads both from the session at start,
-    so they are set for the start only and restored.
+    ``stateful`` queries (joins, windows) start under ``state_settings``, with the
+    further session ``settings`` that a query needs.
     """
     writer = (
         rows.writeStream.outputMode("append")
@@ -134,15 +199,7 @@ def start_job(
         writer = writer.trigger(**trigger)
     if name:
         writer = writer.queryName(name)
-    conf = rows.sparkSession.conf
-    wanted = {STATE_STORE_SETTING: ROCKSDB_STATE_STORE} if stateful else {}
-    if state_partitions:
-        wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
-    previous = {key: conf.get(key) for key in wanted}
-    for key, value in wanted.items():
-        conf.set(key, value)
-    try:
+    if not stateful:
+        return writer.start()
+    with state_settings(rows.sparkSession, state_partitions, **(settings or {})):
         return writer.start()
-    finally:
-        for key, value in previous.items():
-            conf.set(key, value)

@@ -36,6 +36,11 @@ PAYLOADS = {
     "csv": "G1,85,2024-01-01T00:00:00",
     "truncated": '{"gudang_id": "G1", "suhu": 85, "timest',
     "array": '[{"gudang_id": "G1", "suhu": 85, "timestamp": "2024-01-01T00:00:00"}]',
+    "closed_early": '{"gudang_id": "G1", "suhu": 85, "timestamp": "2024-01-01T00:00:00"}]',
+    "text_after": '{"gudang_id": "G1", "suhu": 85, "timestamp": "2024-01-01T00:00:00"}] tail',
+    "second_after": '{"gudang_id": "G1", "suhu": 85, "timestamp": "2024-01-01T00:00:00"}],[1',
+    "two_objects": '{"gudang_id": "G1", "suhu": 85}, {"_end": 1}',
+    "imitated_end": '{"gudang_id": "G1", "suhu": 85},{"_end":50}] tail',
     "empty": "",
     "null": None,
 }
