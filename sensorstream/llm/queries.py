@@ -7,9 +7,12 @@ row for each row of the table it works on.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorstream.llm.alignment import align_tokens
 from sensorstream.llm.contamination import find_passages
 from sensorstream.llm.embedding_duplicates import similar_embeddings
 from sensorstream.llm.line_duplicates import drop_repeated_lines
@@ -17,9 +20,10 @@ from sensorstream.llm.mixing import mix_plan
 from sensorstream.llm.near_duplicates import near_duplicate_groups
 from sensorstream.llm.personal_data import KINDS, find_personal_data, span_list
 from sensorstream.llm.sharding import assign_shards
+from sensorstream.llm.token_files import read_token_files, write_token_files
 from sensorstream.llm.toxicity import score_toxicity, train_toxicity
 from sensorstream.llm.url_rules import ALLOW, BLOCK, judge_urls
-from sensorstream.session import table_path
+from sensorstream.session import new_run_folder, table_path
 
 SHARDS = [f"shard-{number:03d}" for number in range(64)]
 URL_RULES = [
@@ -103,3 +107,21 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that stand, equal or nearly so, earlier in the corpus."""
     return drop_repeated_lines(read(spark, data_dir, "documents"))
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """A file of the tokenizer folder, by default the one that the environment names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def token_ids(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Where the token ids of every document stand in the corpus, and their checksum, as read back from the files."""
+    folder = new_run_folder(spark, "token-files")
+    write_token_files(read(spark, data_dir, "documents"), folder, tokenizer_file("word_bpe_49k.json", tokenizers), end_id=1)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document."""
+    files = [tokenizer_file(name, tokenizers) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return align_tokens(read(spark, data_dir, "documents"), *files)

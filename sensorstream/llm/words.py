@@ -129,14 +129,14 @@ def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return np.unique(mix(total))
 
 
-def by_text(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """Cut Arrow batches into parts of about one block of text each."""
+def by_text(batches: Iterator[pa.RecordBatch], column: str, size: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Cut Arrow batches into parts of at most ``size`` bytes of text, or one text, each."""
     for batch in batches:
         texts = batch.column(column)
         _, borders = text_bytes(texts)
         start = 0
         while start < len(texts):
-            stop = int(np.searchsorted(borders, borders[start] + BLOCK_BYTES, "right"))
+            stop = int(np.searchsorted(borders, borders[start] + size, "right"))
             stop = min(max(stop, start + 1), len(texts))
             part = batch.slice(start, stop - start)
             yield part, part.column(column)
