@@ -19,6 +19,7 @@ from sensorstream.llm.line_duplicates import drop_repeated_lines
 from sensorstream.llm.mixing import mix_plan
 from sensorstream.llm.near_duplicates import near_duplicate_groups
 from sensorstream.llm.personal_data import KINDS, find_personal_data, span_list
+from sensorstream.llm.phrases import best_phrases, mine_phrases
 from sensorstream.llm.sharding import assign_shards
 from sensorstream.llm.token_files import read_token_files, write_token_files
 from sensorstream.llm.toxicity import score_toxicity, train_toxicity
@@ -32,6 +33,7 @@ URL_RULES = [
     ("example.com", "/de/", BLOCK),
     ("org", "/fr/", ALLOW),
 ]
+PHRASES_PER_LANGUAGE = 2_000
 # One labelled document in so many is held out of training.
 HELD_OUT_PART = 5
 
@@ -125,3 +127,9 @@ def token_alignment(spark: SparkSession, data_dir: str, tokenizers: str | None =
     """How the tokens of a byte-level and a piece tokenizer line up in every document."""
     files = [tokenizer_file(name, tokenizers) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
     return align_tokens(read(spark, data_dir, "documents"), *files)
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of every language whose words hold together most."""
+    phrases = best_phrases(mine_phrases(read(spark, data_dir, "documents")), PHRASES_PER_LANGUAGE)
+    return phrases.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

@@ -82,7 +82,7 @@ def word_hashes(texts: pa.Array, word_bytes: np.ndarray = BLANK_SEPARATED) -> tu
     hashes, places = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     at = 0
     while at < len(data):
-        end = _block_end(data, borders, word_bytes, at)
+        end = block_end(data, borders, word_bytes, at)
         block = data[at:end]
         inside = word_bytes[block]
         first, last = inside.copy(), inside.copy()
@@ -101,9 +101,9 @@ def word_hashes(texts: pa.Array, word_bytes: np.ndarray = BLANK_SEPARATED) -> tu
     return np.concatenate(hashes), np.searchsorted(np.concatenate(places), borders)
 
 
-def _block_end(data: np.ndarray, borders: np.ndarray, word_bytes: np.ndarray, at: int) -> int:
-    """End of the block from ``at``: the block size, moved on to where no word is cut."""
-    end = at + BLOCK_BYTES
+def block_end(data: np.ndarray, borders: np.ndarray, word_bytes: np.ndarray, at: int, size: int = BLOCK_BYTES) -> int:
+    """End of the block from ``at``: ``size`` bytes, moved on to where no word (or text) is cut."""
+    end = at + size
     while end < len(data):
         stop = min(len(data), end + BLOCK_BYTES)
         gaps = np.flatnonzero(~word_bytes[data[end:stop]])
