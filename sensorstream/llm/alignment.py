@@ -20,7 +20,7 @@ import hashlib
 import re
 from bisect import bisect_right
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -38,11 +38,11 @@ from sensorstream.session import materialize
 # Texts of more bytes are cut into ranges of about this length.
 RANGE_BYTES = 1 << 16
 # Bytes of text aligned at a time.
-ALIGNED_BYTES = 1 << 23
+ALIGNED_BYTES = 1 << 22
 # How the byte-level vocabulary writes a space.
 SPACE = "\u0120"
 # Words whose alignment a worker remembers.
-CACHED_WORDS = 250_000
+CACHED_WORDS = 120_000
 # Fragments joined by one task of the tree.
 JOINED = 16
 # Pairs whose counts are broadcast.
@@ -173,6 +173,12 @@ class Aligner:
         return [self.known[word] for word in words]
 
 
+@lru_cache(maxsize=1)
+def aligner_of(byte_definition: str, piece_model: bytes) -> Aligner:
+    """The aligner of this worker, which keeps what it knows from one task to the next."""
+    return Aligner(byte_definition, piece_model)
+
+
 def _byte_level(tokenizer: Tokenizer) -> list[bytes]:
     """The bytes of every id of a byte-level vocabulary, in which one character stands for each byte.
 
@@ -299,7 +305,7 @@ def align_tokens(documents: DataFrame, byte_tokenizer: str, piece_tokenizer: str
     numbers = "n_a long, n_b long, n_groups long, same boolean, pairs array<long>, counts array<long>"
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(*files.value)
+        aligner = aligner_of(*files.value)
         for rows, texts in by_text(batches, "text", ALIGNED_BYTES):
             texts = pc.binary_join_element_wise("", texts.fill_null(""), " ")
             lengths = np.diff(text_bytes(texts)[1]) - 1
@@ -323,7 +329,7 @@ def align_tokens(documents: DataFrame, byte_tokenizer: str, piece_tokenizer: str
             yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "n_a", "n_b", "n_groups", "same", "pairs", "counts", "digest", "ranges"])
 
     def ranged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(*files.value)
+        aligner = aligner_of(*files.value)
         for batch in batches:
             for row in batch.to_pylist():
                 fragment, links, n_a, n_b, same = _fragment_of_range(aligner, row["text"], row["low"], row["high"])

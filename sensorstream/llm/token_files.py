@@ -20,6 +20,7 @@ import struct
 import uuid
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +39,10 @@ HEADER_BYTES = struct.calcsize(HEADER)
 BLOCK_IDS = 1 << 16
 # Ids unpacked at a time, unless one document has more.
 READ_IDS = 1 << 21
-# Words whose ids a worker remembers.
-CACHED_WORDS = 600_000
+# Words, and parts of words, whose ids a worker remembers.
+CACHED_WORDS, CACHED_PARTS = 200_000, 500_000
 # Bytes of text encoded at a time.
-ENCODED_BYTES = 1 << 23
+ENCODED_BYTES = 1 << 22
 
 
 def pack(ids: np.ndarray, width: int) -> np.ndarray:
@@ -68,15 +69,15 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.by_word = ids("One \t two,!\n") == self._of_letters("one") + self._of_letters("two") + ids(",!") and not ids(" ")
-        self._forget()
+        self.parts: dict[str, bytes] = {"": b""}
+        self._forget_words()
 
     def _of_letters(self, word: str) -> list[int]:
         """The ids of a run of letters a-z, which needs no preparation before the model."""
         return [token.id for token in self.tokenizer.model.tokenize(word)]
 
-    def _forget(self) -> None:
+    def _forget_words(self) -> None:
         self.words: dict[str, int] = {}
-        self.parts: dict[str, list[int]] = {"": []}
         self.pool, self.ends = array("I"), array("q", [0])
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -98,20 +99,22 @@ class Encoder:
     def _numbers(self, words: list[str]) -> np.ndarray:
         """The place of each word among the known ones, whose ids stand in ``pool`` one after the other."""
         if len(self.words) > CACHED_WORDS:
-            self._forget()
+            self._forget_words()
+        if len(self.parts) > CACHED_PARTS:
+            self.parts = {"": b""}
         numbers = list(map(self.words.get, words))
         new = [(place, *self._cut(words[place])) for place, number in enumerate(numbers) if number is None]
         odd = []
         for part in {part for _, *cut in new for part in cut}.difference(self.parts):
             if part.isascii() and part.isalpha():
-                self.parts[part] = self._of_letters(part)
+                self.parts[part] = array("I", self._of_letters(part)).tobytes()
             else:
                 odd.append(part)
         for part, found in zip(odd, self.tokenizer.encode_batch_fast(odd, add_special_tokens=False)):
-            self.parts[part] = found.ids
+            self.parts[part] = array("I", found.ids).tobytes()
         for place, stem, tail in new:
             numbers[place] = self.words[words[place]] = len(self.ends) - 1
-            self.pool.extend(self.parts[stem] + self.parts[tail])
+            self.pool.frombytes(self.parts[stem] + self.parts[tail])
             self.ends.append(len(self.pool))
         return np.array(numbers, np.int64)
 
@@ -124,6 +127,12 @@ class Encoder:
         return word, ""
 
 
+@lru_cache(maxsize=1)
+def encoder(definition: str) -> Encoder:
+    """The encoder of this worker, which keeps what it knows from one task to the next."""
+    return Encoder(definition)
+
+
 def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> DataFrame:
     """Encode all texts and write their ids, each followed by ``end_id``, to files in ``folder``.
 
@@ -138,7 +147,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
     width = max(end_id, Tokenizer.from_str(definition.value).get_vocab_size() - 1).bit_length()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part = Encoder(definition.value), TaskContext.get().partitionId()
+        encode, part = encoder(definition.value), TaskContext.get().partitionId()
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root)
         name, written, waiting = f"{part:06d}-{uuid.uuid4().hex}.ids", 0, np.empty(0, np.uint32)
