@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sensorstream.llm.words import by_text, text_bytes
+from sensorstream.llm.words import by_text, kept, text_bytes
 from sensorstream.session import materialize
 
 # Texts of more bytes are cut into ranges of about this length.
@@ -116,12 +116,9 @@ class Aligner:
 
     A word here is a stretch that neither tokenizer joins to its neighbours.  It begins with the
     single space in front of it, or with punctuation that follows a letter.
-
-    A worker unpacks a broadcast aligner once and keeps what it has learned from task to task.
     """
 
     def __init__(self, byte_definition: str, piece_model: bytes):
-        self.files = byte_definition, piece_model
         self.a = Tokenizer.from_str(byte_definition)
         self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
@@ -134,9 +131,6 @@ class Aligner:
         self.known: dict[str, Aligned] = {}
         self.older: dict[str, Aligned] = {}
 
-    def __reduce__(self):
-        return Aligner, self.files
-
     def tokens(self, words: list[str]) -> list[tuple[list[int], list[int], bool]]:
         """Ids of both tokenizers for each word, and whether both give back its bytes."""
         # Tokenizer B puts a space in front of all that it reads, so punctuation gets a letter to follow.
@@ -301,11 +295,11 @@ def align_tokens(documents: DataFrame, byte_tokenizer: str, piece_tokenizer: str
     """
     spark = documents.sparkSession
     with open(byte_tokenizer, encoding="utf-8") as a, open(piece_tokenizer, "rb") as b:
-        shared = spark.sparkContext.broadcast(Aligner(a.read(), b.read()))
+        shared = spark.sparkContext.broadcast({"files": [a.read(), b.read()]})
     numbers = "n_a long, n_b long, n_groups long, same boolean, pairs array<long>, counts array<long>"
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = shared.value
+        aligner = kept(shared, Aligner)
         for rows, texts in by_text(batches, "text", ALIGNED_BYTES):
             texts = pc.binary_join_element_wise("", texts.fill_null(""), " ")
             lengths = np.diff(text_bytes(texts)[1]) - 1
@@ -329,7 +323,7 @@ def align_tokens(documents: DataFrame, byte_tokenizer: str, piece_tokenizer: str
             yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "n_a", "n_b", "n_groups", "same", "pairs", "counts", "digest", "ranges"])
 
     def ranged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = shared.value
+        aligner = kept(shared, Aligner)
         for batch in batches:
             for row in batch.to_pylist():
                 fragment, links, n_a, n_b, same = _fragment_of_range(aligner, row["text"], row["low"], row["high"])

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sensorstream.llm.words import by_text
+from sensorstream.llm.words import by_text, kept
 
 MAGIC = b"IDBLOCKS"
 HEADER = "<8sII"
@@ -62,21 +62,15 @@ class Encoder:
 
     Words are told apart only for tokenizers that drop white space, read A-Z as a-z and keep a
     run of letters as it is and apart from the punctuation behind it; others get whole texts.
-
-    A worker unpacks a broadcast encoder once and keeps what it has learned from task to task.
     """
 
     def __init__(self, definition: str):
-        self.definition = definition
         self.tokenizer = Tokenizer.from_str(definition)
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.by_word = ids("One \t two,!\n") == self._of_letters("one") + self._of_letters("two") + ids(",!") and not ids(" ")
         self.parts: dict[str, bytes] = {"": b""}
         self._forget_words()
 
-    def __reduce__(self):
-        return Encoder, (self.definition,)
-
     def _of_letters(self, word: str) -> list[int]:
         """The ids of a run of letters a-z, which needs no preparation before the model."""
         return [token.id for token in self.tokenizer.model.tokenize(word)]
@@ -142,12 +136,12 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
     """
     spark = documents.sparkSession
     with open(tokenizer_file, encoding="utf-8") as file:
-        encoder = Encoder(file.read())
-    width = max(end_id, encoder.tokenizer.get_vocab_size() - 1).bit_length()
-    shared = spark.sparkContext.broadcast(encoder)
+        definition = file.read()
+    width = max(end_id, Tokenizer.from_str(definition).get_vocab_size() - 1).bit_length()
+    shared = spark.sparkContext.broadcast({"files": [definition]})
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part = shared.value, TaskContext.get().partitionId()
+        encode, part = kept(shared, Encoder), TaskContext.get().partitionId()
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root)
         name, written, waiting = f"{part:06d}-{uuid.uuid4().hex}.ids", 0, np.empty(0, np.uint32)

@@ -129,6 +129,17 @@ def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return np.unique(mix(total))
 
 
+def kept(shared, make):
+    """What ``make`` builds from the broadcast ``files``, built once and kept by the worker from task to task.
+
+    Broadcast only plain data: a worker unpacks it once, and what is added to its dictionary stays there.
+    """
+    held = shared.value
+    if "made" not in held:
+        held["made"] = make(*held["files"])
+    return held["made"]
+
+
 def by_text(batches: Iterator[pa.RecordBatch], column: str, size: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """Cut Arrow batches into parts of at most ``size`` bytes of text, or one text, each."""
     for batch in batches:
