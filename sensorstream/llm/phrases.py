@@ -106,10 +106,11 @@ def _count_phrases(documents: DataFrame, least: int) -> DataFrame:
         step += 1
         if seen[shard] is not None and (seen[shard] == followed).all():
             continue
-        shared = spark.sparkContext.broadcast((followed, seen[shard]))
+        shared = spark.sparkContext.broadcast([None if bits is None else zlib.compress(bits, 1) for bits in (followed, seen[shard])])
         found = shards.where(F.col("shard") == shard).select("text", "lang").mapInArrow(_scan(shared), "id long, lang string, phrase string, count long")
         found = found.groupBy("id", "lang", "phrase").agg(F.sum("count").alias("count"))
         found = materialize(found.where((F.col("count") >= share) | F.col("phrase").isNotNull()), "phrases")
+        shared.destroy()
         scans.append(found.where("phrase is not null").select("lang", "phrase", "count"))
         seen[shard] = followed
         followed = followed | _bitmap(found.where("phrase is null").select("id"))
@@ -135,7 +136,7 @@ def _scan(shared):
     """Count what a shard has of newly active phrases: by hash, or by words if the phrase is followed."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        followed, before = shared.value
+        followed, before = (None if bits is None else np.frombuffer(zlib.decompress(bits), np.uint64) for bits in shared.value)
         for rows, texts in by_text(batches, "text", COUNTED_BYTES):
             data, borders = text_bytes(texts)
             languages = rows.column("lang").dictionary_encode()
