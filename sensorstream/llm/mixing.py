@@ -53,24 +53,33 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, share: float = MIX_SHARE,
 def mix_plan(documents: DataFrame, seed: int = 0, **settings) -> DataFrame:
     """Say how often a mix takes each document.
 
-    ``documents`` has ``doc_id``, ``text`` and ``source``; other columns are kept.
-    Adds ``size`` (words), ``source_size``, ``target`` and ``copies``: the whole
-    part of the source's repetition rate, plus one with a probability of its
-    fraction, drawn from a hash of the id and ``seed``, so reruns agree.  Documents
-    without words are taken like others of their source; in a source without
-    words none is taken.  Rows with a null id share one draw.
+    ``documents`` has ``doc_id``, ``text`` and ``source``; other columns are kept, unless
+    they have the name of an added one.  Adds ``size`` (words), ``source_size``,
+    ``target`` and ``copies``: the whole part of the source's repetition rate, plus one
+    with a probability of its fraction, drawn from a hash of the id and ``seed``, so
+    reruns agree.  Documents without words are taken like others of their source; in a
+    source without words none is taken.  Rows with a null id share one draw.
     """
-    documents = documents.drop("size", "source_size", "target", "copies").withColumn("size", word_count(F.col("text")))
-    targets = materialize(source_targets(documents.select("source", "size"), **settings), "targets")
-    targets = targets.withColumnRenamed("source", "__source")
-    mixed = documents.join(targets, F.col("source").eqNullSafe(F.col("__source"))).drop("__source")
+    kept = [name for name in documents.columns if name.lower() not in PLAN_COLUMNS]
+    planned = _planned(documents.select(F.struct(*(F.col(f"`{name}`") for name in documents.columns)).alias("document")), seed, settings)
+    return planned.select(*(F.col("document")[name].alias(name) for name in kept), *PLAN_COLUMNS)
+
+
+PLAN_COLUMNS = ("size", "source_size", "target", "copies")
+
+
+def _planned(documents: DataFrame, seed: int, settings: dict) -> DataFrame:
+    """The plan beside each document, whose own columns stay apart in ``document``."""
+    documents = documents.withColumn("size", word_count(F.col("document")["text"]))
+    targets = materialize(source_targets(documents.select(F.col("document")["source"].alias("source"), "size"), **settings), "targets")
+    mixed = documents.join(targets, F.col("document")["source"].eqNullSafe(F.col("source")))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    draw = F.pmod(F.xxhash64(F.col("document")["doc_id"], F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
     return mixed.withColumn("copies", (F.floor(rate) + (draw < rate - F.floor(rate)).cast("int")).cast("int"))
 
 
 def mix(documents: DataFrame, seed: int = 0, **settings) -> DataFrame:
-    """The mixed corpus: every document as often as the plan takes it, with the columns it came with."""
-    planned = mix_plan(documents, seed, **settings)
-    copies = planned.where("copies > 0").withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return copies.select(*documents.columns)
+    """The mixed corpus: every document as often as the plan takes it, with all columns it came with."""
+    rows = documents.select(F.struct(*(F.col(f"`{name}`") for name in documents.columns)).alias("document"))
+    copies = _planned(rows, seed, settings).where("copies > 0")
+    return copies.select("document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*")

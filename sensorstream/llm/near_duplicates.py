@@ -16,6 +16,10 @@ group is what links reach.
    two different groups tested the same way, so large groups of copies cost few
    comparisons and no link between groups is lost.
 
+The full set of a document is folded into a parity bitmap as well.  Two such bitmaps
+never differ in more bits than the sets differ in shingles, so a pair that differs in
+more than its sizes allow at the threshold is ruled out for certain.
+
 At the default setting a pair at the threshold of 80 % shares no band with a
 probability of 1 in 100,000, and the sketch test rejects it more rarely.
 """
@@ -38,6 +42,8 @@ from sensorstream.session import materialize
 BANDS, BAND_ROWS = 63, 8
 SAMPLES = BANDS * BAND_ROWS
 SKETCH_BITS = 1024
+# Bits of a full set's parity bitmap, as a power of two.
+PARITY_BITS = 10
 # How far below the threshold an estimate may lie: over four standard errors.
 SKETCH_MARGIN = 0.1
 # Pivots that each document is compared with before the groups are formed.
@@ -74,7 +80,7 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     distinct = distinct.where("first_id is null or first_id = doc_id")
     members = shared_buckets(distinct.select(F.col("doc_id").alias("node"), F.explode("bands").alias("band")))
     candidates = members.select(F.col("node").alias("doc_id")).distinct()
-    sketches = distinct.select("doc_id", "sketch", F.transform("bands", lambda band: F.hash(band)).alias("marks"))
+    sketches = distinct.select("doc_id", "n_shingles", "parity", "sketch", F.transform("bands", lambda band: F.hash(band)).alias("marks"))
     sketches = materialize(sketches.join(candidates, "doc_id", "left_semi"), "sketches")
     sets = materialize(_sets(documents.join(candidates, "doc_id", "left_semi"), width), "shingles")
 
@@ -98,19 +104,21 @@ def _signatures(documents: DataFrame, width: int) -> DataFrame:
             words, begin = word_hashes(texts)
             sizes, digests = np.zeros(len(texts), np.int64), []
             samples = np.zeros((len(texts), SAMPLES), np.uint32)
+            odd = np.zeros((len(texts), 1 << PARITY_BITS), np.uint8)
             for i in range(len(texts)):
                 shingles = shingle_hashes(words[begin[i] : begin[i + 1]], width)
                 sizes[i] = len(shingles)
                 digests.append(hashlib.blake2b(shingles, digest_size=16).digest() if len(shingles) else None)
                 if len(shingles):
                     samples[i] = _min_hashes(shingles)
+                    odd[i] = np.bincount((shingles >> np.uint64(64 - PARITY_BITS)).astype(np.int64), minlength=1 << PARITY_BITS) & 1
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(sizes), pa.array(digests, pa.binary()), _lists(_band_keys(samples)), _lists(_odd_sketches(samples))],
-                ["doc_id", "n_shingles", "digest", "bands", "sketch"],
+                [part.column("doc_id"), pa.array(sizes), pa.array(digests, pa.binary()), _lists(_band_keys(samples)), _lists(_odd_sketches(samples)), _lists(_packed(odd))],
+                ["doc_id", "n_shingles", "digest", "bands", "sketch", "parity"],
             )
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.mapInArrow(sign, f"doc_id {kind}, n_shingles long, digest binary, bands array<long>, sketch array<long>")
+    return documents.mapInArrow(sign, f"doc_id {kind}, n_shingles long, digest binary, bands array<long>, sketch array<long>, parity array<long>")
 
 
 def _min_hashes(shingles: np.ndarray) -> np.ndarray:
@@ -136,7 +144,12 @@ def _odd_sketches(samples: np.ndarray) -> np.ndarray:
     bits = mix(samples.astype(np.uint64) ^ seeds(SAMPLES, 2_000)) % np.uint64(SKETCH_BITS)
     bits = bits.astype(np.int64) + np.arange(len(samples))[:, None] * SKETCH_BITS
     odd = np.bincount(bits.ravel(), minlength=len(samples) * SKETCH_BITS) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.uint64).reshape(len(samples), -1)
+    return _packed(odd.astype(np.uint8).reshape(len(samples), -1))
+
+
+def _packed(bits: np.ndarray) -> np.ndarray:
+    """Rows of bits as rows of 64-bit numbers."""
+    return np.packbits(bits, axis=1).view(np.uint64)
 
 
 def _lists(rows: np.ndarray) -> pa.Array:
@@ -158,12 +171,21 @@ def _sets(documents: DataFrame, width: int) -> DataFrame:
     return documents.mapInArrow(collect, f"doc_id {kind}, shingles array<long>")
 
 
-def _alike(a: str, b: str, percent: int) -> Column:
-    """Whether two sketches differ in few enough bits to confirm the pair."""
-    differing = sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+def _alike(percent: int) -> Column:
+    """Whether two documents, with columns ending in ``_a`` and ``_b``, may be similar enough.
+
+    The parity bitmaps decide for certain, the sketches with the margin above.
+    """
+    parity = _differing("parity", (1 << PARITY_BITS) // 64).cast("long") * (100 + percent)
+    sizes = F.col("n_shingles_a") + F.col("n_shingles_b")
     least = max(0.0, percent / 100 - SKETCH_MARGIN)
     most = SKETCH_BITS / 2 * (1 - np.exp(-4 * SAMPLES * (1 - least) / SKETCH_BITS))
-    return differing <= int(np.ceil(most))
+    return (parity <= sizes * (100 - percent)) & (_differing("sketch", SKETCH_BITS // 64) <= int(np.ceil(most)))
+
+
+def _differing(name: str, words: int) -> Column:
+    a, b = F.col(f"{name}_a"), F.col(f"{name}_b")
+    return sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(words)), F.lit(0))
 
 
 def _likeliest(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -171,7 +193,9 @@ def _likeliest(members: DataFrame, sketches: DataFrame, percent: int) -> DataFra
     met = members.where("node <> pivot").groupBy(F.col("node").alias("a"), "pivot").agg(F.count("*").alias("buckets"))
     met = met.groupBy("a").agg(F.sort_array(F.collect_list(F.struct("buckets", "pivot")), asc=False).alias("pivots"))
     pairs = met.select("a", F.explode(F.slice("pivots", 1, COMPARED_FIRST)).alias("met")).select("a", F.col("met.pivot").alias("b"))
-    return _with(_with(pairs, sketches, "a", "sketch"), sketches, "b", "sketch").where(_alike("sketch_a", "sketch_b", percent)).select("a", "b")
+    for side in ("a", "b"):
+        pairs = _with(pairs, sketches, side, "sketch", "parity", "n_shingles")
+    return pairs.where(_alike(percent)).select("a", "b")
 
 
 def _between_groups(members: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -182,11 +206,12 @@ def _between_groups(members: DataFrame, groups: DataFrame, sketches: DataFrame,
     """
     placed = between_groups(members, groups).withColumnRenamed("node", "doc_id")
     placed = materialize(placed.join(sketches, "doc_id"), "buckets")
-    left = placed.select("band", F.col("doc_id").alias("a"), F.col("group_id").alias("group_a"), F.col("sketch").alias("sketch_a"), F.col("marks").alias("marks_a"))
-    right = placed.select("band", F.col("doc_id").alias("b"), F.col("group_id").alias("group_b"), F.col("sketch").alias("sketch_b"), F.col("marks").alias("marks_b"))
-    near = _alike("sketch_a", "sketch_b", percent)
+    columns = ("sketch", "parity", "n_shingles", "marks", "group_id")
+    left, right = (
+        placed.select("band", F.col("doc_id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)) for side in "ab"
+    )
     first = F.array_intersect("marks_a", "marks_b")[0] == F.hash(left.band)
-    return left.join(right, (left.band == right.band) & (F.col("group_a") < F.col("group_b")) & near & first).select("a", "b")
+    return left.join(right, (left.band == right.band) & (F.col("group_id_a") < F.col("group_id_b")) & _alike(percent) & first).select("a", "b")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -197,5 +222,5 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.where(shared * 100 >= total * percent).select("a", "b")
 
 
-def _with(pairs: DataFrame, table: DataFrame, side: str, column: str) -> DataFrame:
-    return pairs.join(table.select(F.col("doc_id").alias(side), F.col(column).alias(f"{column}_{side}")), side)
+def _with(pairs: DataFrame, table: DataFrame, side: str, *columns: str) -> DataFrame:
+    return pairs.join(table.select(F.col("doc_id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)

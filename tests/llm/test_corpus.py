@@ -186,6 +186,9 @@ def test_mixing(spark):
     docs = spark.createDataFrame([(i, "two words", ("a", "b", None)[i % 3]) for i in range(3000)] + [(None, None, "a")], "doc_id long, text string, source string")
     planned = mix_plan(docs).where("doc_id is not null").groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target"))
     assert all(abs(r.taken - r.target) < 0.1 * r.target for r in planned.collect())
+    clashing = docs.limit(50).selectExpr("*", "'mine' as size", "2 as target", "3 as copies", "4 as source_size")
+    assert mix(clashing).columns == clashing.columns
+    assert {tuple(row)[3:] for row in mix(clashing).collect()} == {("mine", 2, 3, 4)}
     assert mix(docs).columns == docs.columns and sorted(mix(docs).collect(), key=str) == sorted(mix(docs).collect(), key=str)
 
 
