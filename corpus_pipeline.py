@@ -5,7 +5,8 @@ output is written and read again before the next one starts, so a lost executor
 costs at most part of one stage.
 
 Ids can be null or repeated, so the stages tell rows apart by a key of their own.  The
-first stage writes it once with the documents, and the last one drops it.
+first stage writes it once with the documents, marked in the column's metadata, and the
+last one drops it.  Columns of the input stay as they are, whatever their names.
 """
 
 from __future__ import annotations
@@ -50,23 +51,36 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def place_on_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add the shard that each document belongs to."""
-    return assign_shards(docs.drop(ROW_KEY), SHARDS, F.col("doc_id"))
+    key = _key(docs)
+    return assign_shards(docs.drop(key) if key else docs, SHARDS, F.col("doc_id"))
+
+
+def _key(docs: DataFrame) -> str | None:
+    """The column that holds the stages' key of each row, if there is one."""
+    return next((field.name for field in docs.schema if field.metadata.get(ROW_KEY)), None)
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
     """The documents with a key for each row, written so that it stays the same."""
-    return docs if ROW_KEY in docs.columns else materialize(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "documents")
+    if _key(docs):
+        return docs
+    name, taken = ROW_KEY, {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    key = F.monotonically_increasing_id().alias(name, metadata={ROW_KEY: True})
+    return materialize(docs.select("*", key), "documents")
 
 
 def _by_key(docs: DataFrame) -> DataFrame:
     """The texts, with the key of each row in place of its id."""
-    return docs.select(F.col(ROW_KEY).alias("doc_id"), "text")
+    return docs.select(F.col(_key(docs)).alias("doc_id"), "text")
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose row keys are not among the ids of ``dropped``."""
-    dropped = materialize(dropped.select(F.col("doc_id").alias(ROW_KEY)), "dropped")
-    return docs.join(dropped, ROW_KEY, "left_anti").select(*docs.columns)
+    key = _key(docs)
+    dropped = materialize(dropped.select(F.col("doc_id").alias("dropped")), "dropped")
+    return docs.join(dropped, docs[key] == dropped["dropped"], "left_anti").select(*(docs[name] for name in docs.columns))
 
 
 STAGES = [
