@@ -68,11 +68,10 @@ def _parsed(records: DataFrame, schema: T.StructType, *keep) -> DataFrame:
     one-element ``explode`` keeps it to one parse per record.  That array
     always has one element (possibly NULL), so no record is dropped.
     """
-    payloads = F.struct(_payload(F.col("value"), schema).alias("read"), F.octet_length("value").cast("bigint").alias("length"))
-    parsed = records.select(*keep, F.explode(F.array(payloads)).alias("_payload"))
-    found = F.col("_payload.read")
-    whole = (F.size(found) == 2) & (F.get(found, F.lit(1))[_END] == F.col("_payload.length"))
-    return parsed.withColumn("_p", F.when(whole, F.get(found, F.lit(0)))).drop("_payload")
+    length = F.octet_length("value").cast("bigint")
+    # Chosen before the ``explode``, so that filters on decoded fields don't repeat the choice.
+    one = lambda read: F.when((F.size(read) == 2) & (F.get(read, F.lit(1))[_END] == length), F.get(read, F.lit(0)))
+    return records.select(*keep, F.explode(F.transform(F.array(_payload(F.col("value"), schema)), one)).alias("_p"))
 
 
 def decode(envelopes: DataFrame, spec: SensorSpec, keep: tuple[str, ...] = ()) -> DataFrame:
