@@ -120,6 +120,33 @@ def test_personal_data(spark):
     assert dict(got) == {0: "email:0:7,email:7:14,phone:15:32", 1: "ip:0:7,ip:8:15", 2: "card:2:21", 3: "", 4: "", 5: ""}
 
 
+def test_classifier_adds_disguised_data_only(spark):
+    # Made-up addresses and numbers among ordinary ones.
+    plain = [f"Please mail person{i}@example{i % 7}.com or call +1 (4{i % 90 + 10}) 555-2{i % 900 + 100} today" for i in range(200)]
+    added = {
+        "contact jane [at] example [dot] com": "email:8:35",
+        "write to bob(at)test.org soon": "email:9:24",
+        "call (212) 555-0187 now": "phone:5:19",
+        "card 4111.1111.1111.1111 please": "card:5:24",
+    }
+    refused = ["order 4111.1111.1111.1112 shipped", "serial 123-100-4567 of part", "invoice 100-200-3000"]
+    rows = list(enumerate([*added, *refused, *plain]))
+    got = dict(find_personal_data(documents(spark, rows)).where(f"doc_id < {len(added) + len(refused)}").select("doc_id", span_list("spans")).collect())
+    assert [got[i] for i in range(len(got))] == [*added.values(), *([""] * len(refused))]
+    assert find_personal_data(documents(spark, rows).limit(0)).count() == 0
+
+
+def test_personal_data_in_a_text_full_of_numbers(spark):
+    # Made-up numbers; the places of all of them must add up, and candidates must not overlap base spans.
+    text = " ".join(f"10.0.0.{i % 250} (212) 555-{i % 10000:04d} +1 (212) 555-{i % 10000:04d} x" for i in range(3_000))
+    row = find_personal_data(documents(spark, [(1, text)])).first()
+    expected = [(m.start(), m.end()) for m in re.finditer(r"10\.0\.0\.[0-9]+|\+1 \(212\) 555-[0-9]{4}", text)]
+    assert [(s.start, s.end) for s in row.base] == expected
+    assert not set(expected) - {(s.start, s.end) for s in row.spans}
+    ends = [0, *(s.end for s in row.spans)]
+    assert all(s.start >= end for s, end in zip(row.spans, ends))
+
+
 def test_votes_tell_good_labelers_apart():
     likely = vote_likelihoods([((1, 1, 1), 90), ((1, 1, -1), 10), ((-1, -1, -1), 90), ((-1, -1, 1), 10)])
     assert likely[1, 1, -1] > 0.9 and likely[-1, -1, 1] < 0.1
