@@ -16,7 +16,9 @@ from sensorstream.operators.encode import encode_readings
 from sensorstream.operators.episodes import alert_runs
 from sensorstream.operators.interval_join import interval_join
 from sensorstream.operators.lateness import flag_late, late_readings, lost_pairs
+from sensorstream.operators.probes import compare_probes
 from sensorstream.operators.quality import clocks_ahead, is_ahead, repeated_deliveries
+from sensorstream.operators.repair import repair_records
 from sensorstream.operators.silence import silent_gaps, silent_minutes_by_day
 from sensorstream.operators.reports import (
     alert_messages,
@@ -33,6 +35,7 @@ __all__ = [
     "alert_runs",
     "classify",
     "clocks_ahead",
+    "compare_probes",
     "daily_summary",
     "decode",
     "decode_failures",
@@ -50,6 +53,7 @@ __all__ = [
     "merge_hours",
     "missing_rows",
     "payload_schema",
+    "repair_records",
     "repeated_deliveries",
     "silent_gaps",
     "silent_minutes_by_day",

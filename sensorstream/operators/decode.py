@@ -74,22 +74,29 @@ def _parsed(records: DataFrame, schema: T.StructType, *keep) -> DataFrame:
     return records.select(*keep, F.explode(F.transform(F.array(_payload(F.col("value"), schema)), one)).alias("_p"))
 
 
-def decode(envelopes: DataFrame, spec: SensorSpec, keep: tuple[str, ...] = ()) -> DataFrame:
+def decode(envelopes: DataFrame, spec: SensorSpec, keep: tuple[str, ...] = (), texts: tuple[str, ...] = ()) -> DataFrame:
     """Topic records -> ``warehouse_id, <measurement>, event_time, ingest_time``.
 
     ``ingest_time`` is the broker timestamp.  Envelope columns named in
-    ``keep`` are carried in front of the decoded ones.
+    ``keep`` are carried in front of the decoded ones.  Payload fields named in
+    ``texts`` come last; they are NULL unless they hold a JSON string.
     """
-    parsed = _parsed(envelopes, payload_schema(spec), *keep, F.col("timestamp").alias("ingest_time"))
+    schema = T.StructType([*payload_schema(spec).fields, *(T.StructField(name, T.VariantType()) for name in texts)])
+    parsed = _parsed(envelopes, schema, *keep, F.col("timestamp").alias("ingest_time"))
     return parsed.select(
         *keep,
         F.col("_p").getField(WIRE_WAREHOUSE_FIELD).alias("warehouse_id"),
         F.col("_p").getField(spec.wire_field).alias(spec.column),
         parse_event_time(F.col("_p").getField(WIRE_TIME_FIELD)).alias("event_time"),
         "ingest_time",
+        *(_json_string(F.col("_p").getField(name)).alias(name) for name in texts),
     )
 
 
+def _json_string(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
 def event_times(envelopes: DataFrame) -> DataFrame:
     """Topic records -> ``topic, partition, offset, event_time_raw, event_time``.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sensorstream import operators as ops
 from sensorstream.functions.timestamps import wire_time
+from sensorstream.operators.climate import FAULT_CODES
 from sensorstream.session import materialize, new_run_folder, table_path, use_utc
 from sensorstream.sources.sinks import publish
 from sensorstream.sources.topics import read_topic_table
@@ -271,6 +272,20 @@ def warehouse_board(spark: SparkSession, data_dir: str, join: JoinSpec = DEFAULT
     return ops.warehouse_board(_both_sensors(spark, data_dir, "ingest_time"), join.tolerance_s)
 
 
+def probe_comparison(spark: SparkSession, data_dir: str, fault_codes: tuple[int, ...] = FAULT_CODES) -> DataFrame:
+    """How each probe's mean compares with that of the other probes in its warehouse."""
+    use_utc(spark)
+    parts = []
+    for spec in SENSORS:
+        records = topic_records(spark, data_dir, spec).withColumn("payload", F.col("value"))
+        named = ops.decode(records, spec, ("payload",), ("probe",)).where("probe is not null")
+        parts.append(named.select(F.lit(spec.name).alias("sensor"), "warehouse_id", "probe", F.col(spec.column).alias("value"), "event_time", "payload"))
+    columns = ("sensor", "warehouse_id", "probe", "value", "event_time")
+    # Records with the same payload are one reading, delivered again.
+    once = parts[0].unionByName(parts[1]).select(*columns, F.unhex(F.sha2("payload", 256)).alias("digest")).distinct()
+    return ops.compare_probes(once.select(*columns), fault_codes)
+
+
 def late_pairs(
     spark: SparkSession,
     data_dir: str,

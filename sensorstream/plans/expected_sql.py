@@ -419,6 +419,84 @@ FROM ({READING_HISTORY_SQL}) WHERE value NOT IN (-127, 999)
 GROUP BY 1, 2
 """
 
+
+def _spelled(name: str) -> str:
+    """The field of that name, or else the only one that differs from it in letter case."""
+    others = f"list_filter(keys, lambda k: lower(k) = '{name}')"
+    return (
+        f"CASE WHEN list_contains(keys, '{name}') THEN json_extract(o, '$.{name}') "
+        f"WHEN len({others}) = 1 THEN json_extract(o, '$.\"' || {others}[1] || '\"') END"
+    )
+
+
+def _second_reading(sensor: str, table: str, wire_field: str, strict: str, column: str) -> str:
+    """Records that do not decode, read again with more forms allowed."""
+    return f"""
+    SELECT '{sensor}' AS sensor, topic, "partition", "offset",
+           coalesce(warehouse_id, i ->> '$', p[1], decode(key)) AS found_id,
+           coalesce({column},
+                    CASE WHEN json_type(m) IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND CAST(m AS DOUBLE) = floor(CAST(m AS DOUBLE))
+                         THEN try_cast(CAST(m AS DOUBLE) AS INTEGER)
+                         WHEN json_type(m) = 'VARCHAR' AND regexp_full_match(m ->> '$', '-?[0-9]+') THEN try_cast(m ->> '$' AS INTEGER)
+                         WHEN regexp_full_match(p[2], '-?[0-9]+') THEN try_cast(p[2] AS INTEGER) END) AS found_value,
+           coalesce(event_time, {_parse_time('w')},
+                    CASE WHEN regexp_full_match(w, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                         THEN try_strptime(w, '%d/%m/%Y %H:%M:%S') AT TIME ZONE 'UTC'
+                         WHEN json_type(t) IN ('BIGINT', 'UBIGINT') AND CAST(t AS HUGEINT) BETWEEN 0 AND 9999999999
+                         THEN to_timestamp(CAST(t AS BIGINT)) END) AS found_time
+    FROM (
+      SELECT *, {_spelled('gudang_id')} AS i, {_spelled(wire_field)} AS m, {_spelled('timestamp')} AS t,
+             coalesce(CASE WHEN json_type({_spelled('timestamp')}) = 'VARCHAR' THEN {_spelled('timestamp')} ->> '$' END, p[3]) AS w
+      FROM (
+        SELECT *, json_keys(o) AS keys FROM (
+          SELECT s.*, r.key,
+                 CASE json_type(j) WHEN 'OBJECT' THEN CAST(j AS JSON)
+                      WHEN 'ARRAY' THEN CASE WHEN json_array_length(j) = 1 AND json_type(j, '$[0]') = 'OBJECT' THEN json_extract(j, '$[0]') END END AS o,
+                 CASE WHEN j IS NULL AND len(string_split(text, ',')) = 3 THEN string_split(text, ',') END AS p
+          FROM (
+            SELECT *, try(decode(value)) AS text, CASE WHEN json_valid(try(decode(value))) THEN try(decode(value)) END AS j
+            FROM ({strict}) WHERE warehouse_id IS NULL OR {column} IS NULL OR event_time IS NULL
+          ) s JOIN (SELECT DISTINCT topic, "partition", "offset", key FROM {table}) r USING (topic, "partition", "offset")
+        )
+      )
+    )"""
+
+
+# Each undecodable record once, with what a second, more lenient reading finds.
+QUARANTINE_REPAIR_SQL = f"""
+SELECT DISTINCT sensor, topic, "partition", "offset", known AS repaired,
+       CASE WHEN known THEN found_id END AS warehouse_id,
+       CASE WHEN known THEN found_value END AS value,
+       CASE WHEN known THEN found_time END AS event_time
+FROM (
+  SELECT *, found_id IS NOT NULL AND found_value IS NOT NULL AND found_time IS NOT NULL AS known
+  FROM ({_second_reading('temperature', 'temperature_topic', 'suhu', _TEMPERATURE, 'temperature')}
+        UNION ALL {_second_reading('humidity', 'humidity_topic', 'kelembaban', _HUMIDITY, 'humidity')})
+)
+"""
+
+# Each reading that names its probe against the mean of the other probes' readings in that warehouse and hour.
+PROBE_COMPARISON_SQL = f"""
+WITH named AS (
+  SELECT sensor, warehouse_id, value, date_trunc('hour', event_time) AS hour, payload,
+         json_extract_string(decode(payload), '$.probe') AS probe
+  FROM ({_READINGS})
+  WHERE warehouse_id IS NOT NULL AND value NOT IN (-127, 999) AND event_time IS NOT NULL
+    AND json_type(decode(payload), '$.probe') = 'VARCHAR'
+  GROUP BY ALL
+), probes AS (
+  SELECT sensor, warehouse_id, hour, probe, count(*) AS n, sum(value) AS total FROM named GROUP BY ALL
+), peers AS (
+  SELECT a.sensor, a.warehouse_id, a.hour, a.probe, sum(b.total) / sum(b.n) AS mean
+  FROM probes a JOIN probes b
+    ON a.sensor = b.sensor AND a.warehouse_id = b.warehouse_id AND a.hour = b.hour AND a.probe <> b.probe
+  GROUP BY ALL
+)
+SELECT warehouse_id, sensor, probe, count(*) AS readings, avg(value) AS probe_mean, avg(mean) AS peer_mean
+FROM named JOIN peers USING (sensor, warehouse_id, hour, probe)
+GROUP BY ALL
+"""
+
 # Time in each status per warehouse and UTC day: a value holds until the next
 # reading of its sensor, for ten seconds at most.
 GOODS_EXPOSURE_SQL = f"""

@@ -227,6 +227,17 @@ def reading_history(spark: SparkSession, data_dir: str, root: str | None = None,
     return _loaded(spark, data_dir, root, options).readings()
 
 
+def quarantine_repair(spark: SparkSession, data_dir: str, root: str | None = None, **options: str) -> DataFrame:
+    """What became of each record that the reading history had set aside.
+
+    Loads the history as ``reading_history`` does, then reads the records set aside a
+    second time and adds those whose meaning is certain to the history, each once.
+    """
+    history = _loaded(spark, data_dir, root, options)
+    history.repair()
+    return history.repairs()
+
+
 def climate_history(
     spark: SparkSession, data_dir: str, root: str | None = None, fault_codes: tuple[int, ...] = FAULT_CODES, **options: str
 ) -> DataFrame:
@@ -394,6 +405,7 @@ __all__ = [
     "interval_join_stream",
     "landed_source",
     "monitor_restart",
+    "quarantine_repair",
     "reading_history",
     "run_monitor_to_end",
     "silence_alarm_stream",

@@ -64,9 +64,19 @@ def sql_rows(con, sql: str, columns: list[str]) -> Counter:
     return rows(pdf, columns)
 
 
-def assert_same_rows(df, con, sql: str) -> None:
+def rounded(counts: Counter, digits: int) -> Counter:
+    """The same rows with fractions cut to ``digits`` places, for sums whose order is free."""
+    out: Counter = Counter()
+    for row, count in counts.items():
+        out[tuple(round(v, digits) if isinstance(v, float) else v for v in row)] += count
+    return out
+
+
+def assert_same_rows(df, con, sql: str, digits: int | None = None) -> None:
     got = spark_rows(df)
     want = sql_rows(con, sql, list(df.columns))
+    if digits is not None:
+        got, want = rounded(got, digits), rounded(want, digits)
     missing = want - got
     extra = got - want
     assert not missing and not extra, (

@@ -19,6 +19,7 @@ from .compare import assert_same_rows, duckdb_over, spark_rows
 CASES = [
     (streams.reading_history, ref.READING_HISTORY_SQL),
     (streams.climate_history, ref.CLIMATE_HISTORY_SQL),
+    (streams.quarantine_repair, ref.QUARANTINE_REPAIR_SQL),
     (streams.silence_alarm_stream, ref.SILENCE_ALARMS_SQL),
     (streams.guarded_status_stream, ref.GUARDED_STATUS_SQL),
     (streams.alert_topic, ref.ALERT_TOPIC_SQL),
