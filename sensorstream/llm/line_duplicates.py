@@ -5,6 +5,10 @@ similarity of their sets of character shingles reaches a threshold.  One-permuta
 MinHash signatures put likely pairs into common band buckets, the pairs are
 confirmed on their full shingle sets, and a distributed union-find joins them into
 groups.  The first line of each group in order of document id and position stays.
+
+The shingle set of a line is also folded into a parity bitmap.  Two such bitmaps never
+differ in more bits than the sets differ in shingles, so a pair that differs in more
+than its sizes allow at the threshold is ruled out for certain.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ SHINGLE_CHARS = 5
 # With six rows in a band, unlike lines of one language rarely meet.
 BANDS, BAND_ROWS = 16, 6
 SAMPLES = BANDS * BAND_ROWS
+# Bits of a line's parity bitmap, as a power of two.
+PARITY_BITS = 8
 
 _EMPTY = np.uint32(0xFFFFFFFF)
 _FACTORS = seeds(SHINGLE_CHARS, 7_000) | np.uint64(1)
@@ -74,12 +80,11 @@ def drop_repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
 
 def _similar_groups(lines: DataFrame, percent: int) -> DataFrame:
     """The groups, as ``node, component``, of different lines that similarity joins."""
-    bands = lines.select("line_id", "line").mapInArrow(_sign, "node long, size long, bands array<long>")
-    bands = materialize(bands.dropDuplicates(["node"]), "bands")
+    lines = materialize(lines.select("line_id", "line").distinct(), "lines")
+    bands = materialize(lines.mapInArrow(_sign, "node long, size long, bands array<long>, parity array<long>"), "bands")
     members = shared_buckets(bands.select("node", F.explode("bands").alias("band")))
     wanted = materialize(members.select(F.col("node").alias("line_id")).distinct(), "lines")
-    texts = lines.select("line_id", "line").join(wanted, "line_id", "left_semi")
-    texts = materialize(texts.dropDuplicates(["line_id"]), "lines")
+    texts = materialize(lines.join(wanted, "line_id", "left_semi"), "lines")
 
     pivots = members.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
     first = materialize(_confirmed(pivots, texts, percent), "pairs")
@@ -88,15 +93,18 @@ def _similar_groups(lines: DataFrame, percent: int) -> DataFrame:
 
 
 def _between_groups(members: DataFrame, groups: DataFrame, bands: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a bucket, are not yet in one group and have sets of sizes that similar lines can have.
+    """Pairs that share a bucket, are not yet in one group and can be similar by size and parity of their sets.
 
     A pair may share many buckets and is taken from the first of them.
     """
     placed = materialize(between_groups(members, groups).join(bands, "node"), "buckets")
-    left, right = (placed.select("band", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "group_id", "size", "bands"))) for side in "ab")
+    left, right = (placed.select("band", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "group_id", "size", "bands", "parity"))) for side in "ab")
     sizes = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
+    a, b = F.col("parity_a"), F.col("parity_b")
+    differing = sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range((1 << PARITY_BITS) // 64)), F.lit(0)).cast("long")
+    parity = differing * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)
     first = F.array_intersect("bands_a", "bands_b")[0] == left.band
-    pairs = left.join(right, (left.band == right.band) & (F.col("group_id_a") < F.col("group_id_b")) & sizes & first)
+    pairs = left.join(right, (left.band == right.band) & (F.col("group_id_a") < F.col("group_id_b")) & sizes & parity & first)
     return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
 
 
@@ -123,19 +131,35 @@ def _shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return mix(hashed[np.arange(begin[-1]) + np.repeat(starts - begin[:-1], counts)]), begin
 
 
+def _sets(shingles: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of each owner, and whose they are."""
+    order = np.lexsort((shingles, owner))
+    shingles, owner = shingles[order], owner[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (shingles[1:] != shingles[:-1]) | (owner[1:] != owner[:-1])
+    return shingles[new], owner[new]
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each line the size of its shingle set and its band keys."""
+    """Give each line the size of its shingle set, its band keys and its parity bitmap."""
     for part, lines in by_text(batches, "line"):
         shingles, begin = _shingles(lines)
-        owner = np.repeat(np.arange(len(lines)), np.diff(begin))
+        shingles, owner = _sets(shingles, np.repeat(np.arange(len(lines)), np.diff(begin)))
         bins = (shingles >> np.uint64(32)).astype(np.uint32) % np.uint32(SAMPLES)
         least = np.full(len(lines) * SAMPLES, _EMPTY, np.uint32)
         np.minimum.at(least, owner * SAMPLES + bins, shingles.astype(np.uint32))
         keys = _band_keys(_filled(least.reshape(-1, SAMPLES)))
-        ends = np.arange(len(keys) + 1, dtype=np.int32) * BANDS
-        bands = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.view(np.int64).ravel()))
-        sizes = pa.array([len(np.unique(shingles[a:b])) for a, b in zip(begin, begin[1:])], pa.int64())
-        yield pa.RecordBatch.from_arrays([part.column("line_id"), sizes, bands], ["node", "size", "bands"])
+        bits = owner * (1 << PARITY_BITS) + (shingles >> np.uint64(64 - PARITY_BITS)).astype(np.int64)
+        odd = (np.bincount(bits, minlength=len(lines) << PARITY_BITS) & 1).astype(np.uint8)
+        parity = np.packbits(odd.reshape(len(lines), -1), axis=1).view(np.uint64)
+        sizes = pa.array(np.bincount(owner, minlength=len(lines)), pa.int64())
+        yield pa.RecordBatch.from_arrays([part.column("line_id"), sizes, _lists(keys), _lists(parity)], ["node", "size", "bands", "parity"])
+
+
+def _lists(rows: np.ndarray) -> pa.Array:
+    """A matrix of 64-bit numbers as one list per row."""
+    ends = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.ascontiguousarray(rows).view(np.int64).ravel()))
 
 
 def _filled(samples: np.ndarray) -> np.ndarray:
@@ -162,15 +186,13 @@ def _band_keys(samples: np.ndarray) -> np.ndarray:
 
 def _confirm(percent: int):
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, left_begin = _shingles(batch.column("line_a"))
-            right, right_begin = _shingles(batch.column("line_b"))
-            keep = []
-            for i in range(batch.num_rows):
-                a = np.unique(left[left_begin[i] : left_begin[i + 1]])
-                b = np.unique(right[right_begin[i] : right_begin[i + 1]])
-                shared = len(a) + len(b) - len(np.unique(np.concatenate([a, b])))
-                keep.append(shared * 100 >= (len(a) + len(b) - shared) * percent)
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        for part, lines in by_text(batches, "line_a"):
+            sets = []
+            for side in (lines, part.column("line_b")):
+                shingles, begin = _shingles(side)
+                sets.append(_sets(shingles, np.repeat(np.arange(len(lines)), np.diff(begin))))
+            both = _sets(*(np.concatenate(columns) for columns in zip(*sets)))
+            a, b, total = (np.bincount(owner, minlength=len(lines)) for _, owner in (*sets, both))
+            yield part.select(["a", "b"]).filter(pa.array((a + b - total) * 100 >= total * percent))
 
     return confirm
