@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorstream.session import materialize
@@ -14,8 +14,9 @@ def shared_buckets(bands: DataFrame) -> DataFrame:
     ``bands`` has ``node, band``.  Returns ``band, node, pivot``, where the pivot
     is the bucket's smallest node, with which the others can be compared first.
     """
-    buckets = bands.groupBy("band").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot < last")
-    return materialize(bands.join(materialize(buckets.select("band", "pivot"), "buckets"), "band"), "buckets")
+    bucket = Window.partitionBy("band")
+    members = bands.select("band", "node", F.min("node").over(bucket).alias("pivot"), F.max("node").over(bucket).alias("last"))
+    return materialize(members.where("pivot < last").drop("last"), "buckets")
 
 
 def between_groups(members: DataFrame, groups: DataFrame) -> DataFrame:

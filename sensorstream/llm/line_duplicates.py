@@ -131,24 +131,29 @@ def _shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return mix(hashed[np.arange(begin[-1]) + np.repeat(starts - begin[:-1], counts)]), begin
 
 
-def _sets(shingles: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles of each owner, and whose they are."""
-    order = np.lexsort((shingles, owner))
-    shingles, owner = shingles[order], owner[order]
-    new = np.ones(len(order), bool)
-    new[1:] = (shingles[1:] != shingles[:-1]) | (owner[1:] != owner[:-1])
-    return shingles[new], owner[new]
+def _sets(shingles: np.ndarray, owner: np.ndarray, owners: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of each owner, and whose they are.
+
+    Both are sorted as one number: the owner, then as many bits of the hash as fit.
+    """
+    bits = np.uint64(owners.bit_length())
+    keys = np.sort(owner.astype(np.uint64) << (np.uint64(64) - bits) | shingles >> bits)
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    keys = keys[new]
+    return keys << bits, (keys >> (np.uint64(64) - bits)).astype(np.int64)
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Give each line the size of its shingle set, its band keys and its parity bitmap."""
     for part, lines in by_text(batches, "line"):
         shingles, begin = _shingles(lines)
-        shingles, owner = _sets(shingles, np.repeat(np.arange(len(lines)), np.diff(begin)))
+        owner = np.repeat(np.arange(len(lines)), np.diff(begin))
         bins = (shingles >> np.uint64(32)).astype(np.uint32) % np.uint32(SAMPLES)
         least = np.full(len(lines) * SAMPLES, _EMPTY, np.uint32)
         np.minimum.at(least, owner * SAMPLES + bins, shingles.astype(np.uint32))
         keys = _band_keys(_filled(least.reshape(-1, SAMPLES)))
+        shingles, owner = _sets(shingles, owner, len(lines))
         bits = owner * (1 << PARITY_BITS) + (shingles >> np.uint64(64 - PARITY_BITS)).astype(np.int64)
         odd = (np.bincount(bits, minlength=len(lines) << PARITY_BITS) & 1).astype(np.uint8)
         parity = np.packbits(odd.reshape(len(lines), -1), axis=1).view(np.uint64)
@@ -190,8 +195,8 @@ def _confirm(percent: int):
             sets = []
             for side in (lines, part.column("line_b")):
                 shingles, begin = _shingles(side)
-                sets.append(_sets(shingles, np.repeat(np.arange(len(lines)), np.diff(begin))))
-            both = _sets(*(np.concatenate(columns) for columns in zip(*sets)))
+                sets.append(_sets(shingles, np.repeat(np.arange(len(lines)), np.diff(begin)), len(lines)))
+            both = _sets(*(np.concatenate(columns) for columns in zip(*sets)), len(lines))
             a, b, total = (np.bincount(owner, minlength=len(lines)) for _, owner in (*sets, both))
             yield part.select(["a", "b"]).filter(pa.array((a + b - total) * 100 >= total * percent))
 

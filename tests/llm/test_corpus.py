@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sensorstream.llm import chat_format
+from sensorstream.llm import chat_format, line_duplicates
+from sensorstream.llm.buckets import shared_buckets
 from sensorstream.llm.components import connected_components
 from sensorstream.llm.contamination import find_passages
 from sensorstream.llm.embedding_duplicates import similar_embeddings
@@ -197,6 +198,24 @@ def test_lines_with_a_changed_character(spark):
     assert got == {1: (rows[0][1], 0), 2: ("\n".join(line for line, same in zip(changed, alike) if not same), sum(alike)), 3: ("", 1)}
 
 
+def test_distinct_shingles_of_each_line():
+    rng = np.random.default_rng(4)
+    owner = rng.integers(0, 7, 500)
+    shingles = rng.choice(rng.integers(0, 1 << 64, 40, np.uint64), 500)
+    found, whose = line_duplicates._sets(shingles, owner, 7)
+    top = np.uint64(8)  # the owner takes the place of the lowest bits
+    expected = sorted({(int(o), int(s >> top)) for o, s in zip(owner, shingles)})
+    assert [*zip(whose.tolist(), (found >> top).tolist())] == expected
+
+
+def test_buckets_are_read_in_one_shuffle(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr("sensorstream.llm.buckets.materialize", lambda df, _: plans.append(df._jdf.queryExecution().toString()) or df)
+    bands = spark.createDataFrame([(1, 10), (2, 10), (2, 11), (3, 10), (3, 12), (4, 12)], "node long, band long")
+    assert sorted(map(tuple, shared_buckets(bands).select("band", "node", "pivot").collect())) == [(10, 1, 1), (10, 2, 1), (10, 3, 1), (12, 3, 3), (12, 4, 3)]
+    assert sum(plan.count("Exchange hashpartitioning") for plan in plans) == 1
+
+
 def test_mixing(spark):
     sizes = {"a": 100, "b": 400, "c": 500, "d": 50, None: 30, "e": 0}
     left, share, names = 1.5 * sum(sizes.values()), {}, sorted((n for n in sizes if n), key=str) + [None]
