@@ -33,8 +33,9 @@ LEAST, MOST_WORDS = 30, 4
 SHARDS = 3
 # Size of the bitmap, as a power of two.
 BITMAP_BITS = 26
-# Bytes of text whose phrases are counted together before they are shuffled.
-COUNTED_BYTES = 1 << 25
+# Bytes of text whose phrases are counted together.  A task needs about 50 times as much memory; Spark
+# adds up the counts of its blocks before they are shuffled.
+COUNTED_BYTES = 1 << 21
 # A phrase is dropped for a longer one that has at least this part of its occurrences.
 MOST_CONTAINED = 80
 UNKNOWN_LANGUAGE = "und"

@@ -5,9 +5,13 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
+import zlib
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -130,3 +134,15 @@ def test_phrases_against_a_full_count(spark, monkeypatch):
     docs = spark.createDataFrame([(*row, 1) for row in rows], "text string, lang string, shard int").repartition(3)
     assert len(expected) > 10 and {tuple(row) for row in phrases.mine_phrases(docs, least=10).collect()} == expected
     assert phrases.mine_phrases(docs.limit(0)).count() == 0
+
+
+def test_counting_phrases_takes_little_memory():
+    rng = np.random.default_rng(8)
+    texts = [" ".join(map(str, rng.integers(0, 5_000, 20_000))) for _ in range(150)]
+    batch = pa.record_batch({"text": texts, "lang": ["en"] * len(texts)})
+    shared = SimpleNamespace(value=[zlib.compress(np.zeros(1 << (phrases.BITMAP_BITS - 6), np.uint64), 1), None])
+    tracemalloc.start()
+    words = sum(sum(part.column("count").to_pylist()) for part in phrases._scan(shared)([batch]) if part.column("phrase").null_count == 0)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert words == 150 * 20_000 and most < 250_000_000
