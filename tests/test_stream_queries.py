@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from sensorstream import operators as ops
 from sensorstream.plans import batch, streams
 from sensorstream.plans import expected_sql as ref
+from sensorstream.session import new_run_folder
 from sensorstream.sources.topics import ENVELOPE_SCHEMA
 from sensorstream.streaming.history import ReadingHistory, history_records
 from sensorstream.specs import TEMPERATURE
@@ -98,6 +101,15 @@ def test_silence_ends_exactly_at_the_gap(spark, scratch_dir):
     assert got == {("A", 300 * second), ("B", 0 * second), ("B", heard[3][1])}
 
 
+@pytest.mark.parametrize("name", ["interval_join_stream"])
+def test_a_join_that_nobody_resumes_ends_with_its_last_reading(spark, odd_dir, monkeypatch, name):
+    batches = []
+    monkeypatch.setattr(streams, "new_run_folder", lambda spark, purpose: batches.append(new_run_folder(spark, purpose)) or batches[-1])
+    getattr(streams, name)(spark, odd_dir)
+    joins = [os.path.dirname(state) for run in batches for state in glob.glob(f"{run}/checkpoints/*/state")]
+    assert [[name for name in os.listdir(f"{join}/commits") if name.isdigit()] for join in joins] == [["0"]]
+
+
 def test_backfill_completes_the_status_table_once(spark, medium_dir, scratch_dir):
     landing, output = f"{scratch_dir}/landing", f"{scratch_dir}/output"
     land(spark, medium_dir, landing, 4)
