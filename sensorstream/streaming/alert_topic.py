@@ -44,11 +44,13 @@ def start_alert_topic(
     topic: str = ALERT_TOPIC,
     spec: MonitorSpec = MonitorSpec(),
     available_now: bool = False,
+    settings: dict[str, str] | None = None,
 ) -> Monitor:
     """Start, or resume, publishing to ``topic`` on a broker, or to folders under ``target``.
 
     Folders get every record once.  A broker may get the last micro-batch again after a
-    crash, as Kafka's sink delivers at least once.
+    crash, as Kafka's sink delivers at least once.  ``settings`` are further session settings
+    for the status join.
     """
     use_utc(spark)
 
@@ -68,7 +70,7 @@ def start_alert_topic(
     try:
         for name, source, sensor in zip(OUTPUTS, records(), (spec.temperature, spec.humidity)):
             queries[name] = publish(name, alert_stream(source, sensor))
-        with state_settings(spark, spec.state_partitions):
+        with state_settings(spark, spec.state_partitions, **(settings or {})):
             critical = status_stream(*records(), spec, spec.labels).where("status_code = 'critical'")
             queries[OUTPUTS[2]] = publish(OUTPUTS[2], critical)
     except Exception:

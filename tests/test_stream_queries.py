@@ -101,7 +101,7 @@ def test_silence_ends_exactly_at_the_gap(spark, scratch_dir):
     assert got == {("A", 300 * second), ("B", 0 * second), ("B", heard[3][1])}
 
 
-@pytest.mark.parametrize("name", ["interval_join_stream", "combined_status_stream", "guarded_status_stream", "warehouse_monitor", "monitor_restart"])
+@pytest.mark.parametrize("name", ["interval_join_stream", "combined_status_stream", "guarded_status_stream", "warehouse_monitor", "monitor_restart", "alert_topic"])
 def test_a_join_that_nobody_resumes_ends_with_its_last_reading(spark, odd_dir, monkeypatch, name):
     batches = []
     monkeypatch.setattr(streams, "new_run_folder", lambda spark, purpose: batches.append(new_run_folder(spark, purpose)) or batches[-1])
