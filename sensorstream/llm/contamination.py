@@ -49,14 +49,15 @@ def find_passages(documents: DataFrame, items: DataFrame, width: int = WINDOW_WO
     windows = materialize(_windows(items, width), "windows")
     terms = windows.select(F.explode("words").alias("term")).distinct()
     index = build_index(documents, terms)
-    matches = _matches(index, _probes(windows, index), near)
+    matches = _matches(index, *_probes(windows, index), near)
     matches = matches.join(windows, "window_id").groupBy("doc_id").agg(
         F.collect_list(F.when(F.size("starts") > 0, F.struct("starts", "words", "item_ids"))).alias("candidates"),
         F.count_if(F.size("starts") == 0).alias("n_near"),
     )
     matches = materialize(matches, "matches")
 
-    texts = documents.select("doc_id", words(F.col("text")).alias("words")).join(matches, "doc_id", "left")
+    # Texts are joined before they are cut into words, which take twice the space.
+    texts = documents.select("doc_id", "text").join(matches, "doc_id", "left").withColumn("words", words(F.col("text")))
     found = F.transform("candidates", lambda c: F.struct(_confirmed(c).alias("starts"), F.size(c.words).alias("width"), c.item_ids.alias("item_ids")))
     texts = texts.withColumn("compared", found).withColumn("found", F.filter("compared", lambda c: F.size(c.starts) > 0))
     n_near = F.col("n_near") + F.size("compared") - F.size("found")
@@ -85,14 +86,17 @@ def _windows(items: DataFrame, width: int) -> DataFrame:
     return windows.agg(F.collect_set("item_id").alias("item_ids")).withColumn("window_id", F.sha2(F.array_join("words", " "), 256))
 
 
-def _probes(windows: DataFrame, index: DataFrame) -> DataFrame:
+def _probes(windows: DataFrame, index: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The three rarest terms of the windows, and how the windows lie around them.
 
-    Returns ``term, probe_id, rank, shift, windows``.  Windows in which the same
-    rarest terms stand equally far apart share a probe: ``shift`` is the term's
-    distance from the rarest, and ``windows`` lists each window with the rarest
-    term's offset in it.  A window gets no probe if fewer than two of its rarest
-    terms are in any document.  The term of a window of one word counts twice.
+    Returns ``probe_id, rank, term, shift`` and ``probe_id, window``.  Windows in
+    which the same rarest terms stand equally far apart share a probe: ``shift`` is
+    the term's distance from the rarest, and ``window`` holds the id of a window and
+    the rarest term's offset in it.  A window gets no probe if fewer than two of its
+    rarest terms are in any document.  The term of a window of one word counts twice.
+
+    The terms are a table of their own, small enough that Spark can send it to the
+    postings instead of sorting all postings by term.
     """
     frequencies = index.groupBy("term").agg(F.count("*").alias("frequency"))
     places = windows.select("window_id", F.posexplode("words").alias("offset", "term")).join(frequencies, "term", "left")
@@ -103,21 +107,24 @@ def _probes(windows: DataFrame, index: DataFrame) -> DataFrame:
     offset = F.col("terms")[0].offset
     sides = F.transform("terms", lambda t: F.struct(t.term.alias("term"), (t.offset - offset).alias("shift")))
     probes = places.groupBy(sides.alias("sides")).agg(F.collect_list(F.struct("window_id", offset.alias("offset"))).alias("windows"))
-    probes = probes.select(F.xxhash64("sides").alias("probe_id"), "windows", F.posexplode("sides").alias("rank", "side"))
-    return materialize(probes.select("probe_id", "windows", "rank", "side.term", "side.shift"), "probes")
+    probes = materialize(probes.select(F.xxhash64("sides").alias("probe_id"), "sides", "windows"), "probes")
+    sides = probes.select("probe_id", F.posexplode("sides").alias("rank", "side"))
+    sides = materialize(sides.select("probe_id", "rank", "side.term", "side.shift"), "terms")
+    return sides, probes.select("probe_id", F.explode("windows").alias("window"))
 
 
-def _matches(index: DataFrame, probes: DataFrame, near: int) -> DataFrame:
+def _matches(index: DataFrame, probes: DataFrame, windows: DataFrame, near: int) -> DataFrame:
     """Documents and windows whose rarest terms meet.
 
     Returns ``doc_id, window_id, starts``: the starts on which the shifted lists
     agree, none where two of them only come within ``near`` words of each other.
     """
-    shifted = index.join(probes.drop("windows"), "term")
-    shifted = shifted.select("doc_id", "probe_id", "rank", (F.col("position") - F.col("shift")).alias("place"))
-    lists = shifted.groupBy("doc_id", "probe_id").agg(
-        *(F.collect_set(F.when(F.col("rank") == k, F.col("place"))).alias(f"places_{k}") for k in range(3))
-    )
+    shifted = index.join(probes, "term")
+    # A place and its list are one number, so that a document's few places for a probe are shuffled as one short array.
+    coded = (F.col("position") - F.col("shift")) * 4 + F.col("rank")
+    lists = shifted.select("doc_id", "probe_id", coded.alias("coded")).groupBy("doc_id", "probe_id").agg(F.collect_set("coded").alias("coded"))
+    of_list = lambda k: F.transform(F.filter("coded", lambda c: c.bitwiseAND(F.lit(3)) == k), lambda c: F.shiftright(c, 2))
+    lists = lists.where("size(coded) > 1").select("doc_id", "probe_id", *(of_list(k).alias(f"places_{k}") for k in range(3)))
     lists = lists.where(sum((F.size(f"places_{k}") > 0).cast("int") for k in range(3)) >= 2)
     agreed = F.array_intersect("places_0", "places_1")
     lists = lists.withColumn("places", F.when(F.size("places_2") > 0, F.array_intersect(agreed, "places_2")).otherwise(agreed))
@@ -127,7 +134,7 @@ def _matches(index: DataFrame, probes: DataFrame, near: int) -> DataFrame:
     gaps = F.zip_with("merged", F.slice("merged", 2, 1 << 30), lambda a, b: (a.list != b.list) & (b.place - a.place <= near))
     close = F.coalesce(F.exists(gaps, lambda g: g), F.lit(False))
     met = lists.where((F.size("places") > 0) | close).select("doc_id", "probe_id", "places")
-    met = met.join(probes.where("rank = 0").select("probe_id", F.explode("windows").alias("window")), "probe_id")
+    met = met.join(windows, "probe_id")
     starts = F.transform("places", lambda s: s - F.col("window.offset"))
     return met.groupBy("doc_id", "window.window_id").agg(F.array_distinct(F.flatten(F.collect_list(starts))).alias("starts"))
 

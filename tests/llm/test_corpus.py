@@ -100,6 +100,18 @@ def test_contamination(spark):
     assert {r.n_hit for r in find_passages(documents(spark, rows), tests.limit(0)).collect()} == {0}
 
 
+def test_documents_are_shuffled_as_texts(spark):
+    rows = documents(spark, [(1, "a made-up text"), (2, "another one")])
+    items = spark.createDataFrame([(1, "made up text")], "item_id long, text string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = find_passages(rows, items)._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "split(" in plan.split("Join")[0] and "split(" not in plan.split("Join")[1]
+
+
 def test_passages_with_a_replaced_word(spark):
     # A made-up passage of one window, in which each word in turn is replaced; its later words are more common.
     passage = [f"term{k}" for k in range(10)]
