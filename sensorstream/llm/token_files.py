@@ -20,6 +20,7 @@ import struct
 import uuid
 from array import array
 from collections.abc import Iterator
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +39,10 @@ HEADER_BYTES = struct.calcsize(HEADER)
 BLOCK_IDS = 1 << 16
 # Ids unpacked at a time, unless one document has more.
 READ_IDS = 1 << 21
-# Words, and parts of words, whose ids a worker remembers.
-CACHED_WORDS, CACHED_PARTS = 200_000, 500_000
+# Parts of words whose ids a worker remembers.
+CACHED_PARTS = 500_000
+# Punctuation that is encoded apart from the word before it.
+PUNCTUATION = ".,;:!?*"
 # Bytes of text encoded at a time.
 ENCODED_BYTES = 1 << 22
 
@@ -68,16 +71,15 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.by_word = ids("One \t two,!\n") == self._of_letters("one") + self._of_letters("two") + ids(",!") and not ids(" ")
-        self.parts: dict[str, bytes] = {"": b""}
-        self._forget_words()
+        self._forget()
 
     def _of_letters(self, word: str) -> list[int]:
         """The ids of a run of letters a-z, which needs no preparation before the model."""
         return [token.id for token in self.tokenizer.model.tokenize(word)]
 
-    def _forget_words(self) -> None:
-        self.words: dict[str, int] = {}
-        self.pool, self.ends = array("I"), array("q", [0])
+    def _forget(self) -> None:
+        self.parts: dict[str, int] = {"": 0}
+        self.pool, self.ends = array("I"), array("q", [0, 0])
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has; null texts are empty."""
@@ -88,42 +90,47 @@ class Encoder:
         words = pc.ascii_split_whitespace(texts)
         begin = words.offsets.to_numpy() - words.offsets[0].as_py()
         coded = words.flatten().dictionary_encode()
-        number = self._numbers(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+        number = self._numbers(coded.dictionary)[coded.indices.to_numpy()].ravel()
         pool, ends = np.array(self.pool, np.uint32), np.array(self.ends)
         counts = ends[number + 1] - ends[number]
         after = np.cumsum(counts)
         places = np.arange(counts.sum()) + np.repeat(ends[number] - after + counts, counts)
-        return pool[places], np.diff(np.concatenate([[0], after])[begin])
+        return pool[places], np.diff(np.concatenate([[0], after])[2 * begin])
 
-    def _numbers(self, words: list[str]) -> np.ndarray:
-        """The place of each word among the known ones, whose ids stand in ``pool`` one after the other."""
-        if len(self.words) > CACHED_WORDS:
-            self._forget_words()
+    def _numbers(self, words: pa.Array) -> np.ndarray:
+        """The places of each word's two parts among the known ones, whose ids stand in ``pool`` one after the other."""
         if len(self.parts) > CACHED_PARTS:
-            self.parts = {"": b""}
-        numbers = list(map(self.words.get, words))
-        new = [(place, *self._cut(words[place])) for place, number in enumerate(numbers) if number is None]
-        odd = []
-        for part in {part for _, *cut in new for part in cut}.difference(self.parts):
-            if part.isascii() and part.isalpha():
-                self.parts[part] = array("I", self._of_letters(part)).tobytes()
-            else:
-                odd.append(part)
-        for part, found in zip(odd, self.tokenizer.encode_batch_fast(odd, add_special_tokens=False)):
-            self.parts[part] = array("I", found.ids).tobytes()
-        for place, stem, tail in new:
-            numbers[place] = self.words[words[place]] = len(self.ends) - 1
-            self.pool.frombytes(self.parts[stem] + self.parts[tail])
+            self._forget()
+        numbers = []
+        for column in self._cut(words):
+            coded = column.dictionary_encode()
+            parts = _strings(coded.dictionary)
+            self._learn([part for part in parts if part not in self.parts])
+            places = np.fromiter(map(self.parts.__getitem__, parts), np.int64, len(parts))
+            numbers.append(places[coded.indices.to_numpy()])
+        return np.stack(numbers, axis=1)
+
+    def _learn(self, parts: list[str]) -> None:
+        odd = [part for part in parts if not (part.isascii() and part.isalpha())]
+        found = dict(zip(odd, self.tokenizer.encode_batch_fast(odd, add_special_tokens=False)))
+        for part in parts:
+            self.parts[part] = len(self.ends) - 1
+            self.pool.extend(found[part].ids if part in found else self._of_letters(part))
             self.ends.append(len(self.pool))
-        return np.array(numbers, np.int64)
 
     @staticmethod
-    def _cut(word: str) -> tuple[str, str]:
-        """A word in lower case without the punctuation behind it, and that punctuation."""
-        stem = word.rstrip(".,;:!?*")
-        if stem[-1:].isalpha():
-            return stem.lower() if stem.isascii() and stem.isalpha() else stem, word[len(stem) :]
-        return word, ""
+    def _cut(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """The words in lower case without the punctuation behind them, and that punctuation.
+
+        Words of other characters than ASCII letters stay as they are.
+        """
+        stems = pc.ascii_rtrim(words, PUNCTUATION)
+        plain = pc.and_(pc.string_is_ascii(stems), pc.ascii_is_alpha(stems))
+        return pc.if_else(plain, pc.ascii_lower(stems), words), pc.if_else(plain, pc.ascii_ltrim(words, ascii_letters), "")
+
+
+def _strings(column: pa.Array) -> list[str]:
+    return column.to_numpy(zero_copy_only=False).tolist()
 
 
 def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import cProfile
 import hashlib
+import itertools
 import random
 import re
 import tracemalloc
@@ -18,7 +20,7 @@ from tokenizers import Tokenizer
 from sensorstream.llm import alignment, phrases
 from sensorstream.llm.alignment import NOTHING, Aligner, align_tokens, fragment_of, join_fragments, text_of
 from sensorstream.llm.queries import tokenizer_file
-from sensorstream.llm.token_files import BLOCK_IDS, pack, read_token_files, unpack, write_token_files
+from sensorstream.llm.token_files import BLOCK_IDS, Encoder, pack, read_token_files, unpack, write_token_files
 
 ODD = [None, "", " ", "One  two,\tTHREE!\n", "café au lait.", "<|endoftext|> x", "a▁b", "́   　x", "it's 12,5 o'clock...", "x" * 3_000, "\U0001f600 ok", "\x00 nul", "<|ENDOFTEXT|>"]
 
@@ -49,6 +51,18 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, scratch_dir):
     assert read_token_files(spark, f"{folder}-empty").count() == 0
 
 
+def test_words_that_differ_in_case_and_punctuation_are_encoded_as_columns():
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        encode = Encoder(file.read())
+    cases = ["".join(letters) for letters in itertools.product(*zip("abcdefghij", "ABCDEFGHIJ"))]
+    words = [word + "?!,"[k % 3 :] for k, word in enumerate(cases)] + ["Café,", "it's.", "12,5!", "..."]
+    profile = cProfile.Profile()
+    ids, counts = profile.runcall(encode, pa.array([" ".join(words), None, words[-1]]))
+    expected = [encode.tokenizer.encode(text, add_special_tokens=False).ids for text in (" ".join(words), "", words[-1])]
+    assert ids.tolist() == sum(expected, []) and counts.tolist() == [len(x) for x in expected]
+    assert sum(call.callcount for call in profile.getstats()) < len(cases)
+
+
 def test_fragments_join_in_any_order():
     rng = random.Random(5)
     a, b = (sorted(rng.sample(range(1, 200), 60)) + [200] for _ in range(2))
