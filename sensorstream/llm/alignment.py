@@ -21,7 +21,7 @@ import re
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import reduce
-from itertools import accumulate
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -126,6 +126,8 @@ class Aligner:
         pieces = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("\u2581", " ").encode() for i, p in enumerate(pieces)]
         self.sizes = [[len(x) for x in side] for side in (self.a_bytes, self.b_bytes)]
+        # Each id as text, first as it stands inside its side of a group and then as it stands at the end.
+        self.listed = [np.array([f"{i}{mark}" for mark in marks for i in range(len(sizes))], object) for marks, sizes in zip((",|", ",;"), self.sizes)]
         # A piece with a space or punctuation behind a letter would join words.
         self.by_word = not any("\u2581" in p.lstrip("\u2581") or re.search(r"[A-Za-z][.,;:!?*]", p) for p in pieces)
         self.known: dict[str, Aligned] = {}
@@ -166,12 +168,39 @@ class Aligner:
                     self.known[word] = self.older[word]
                 else:
                     new.append(word)
-        for word, (a, b, same) in zip(new, self.tokens(new)):
-            a_ends, b_ends = self.ends(a, b)
-            fragment, links = fragment_of(a, a_ends, b, b_ends) if same else (NOTHING, [])
-            self.known[word] = Aligned(text_of(fragment), links, len(a), len(b), same)
+        tokens = self.tokens(new)
+        grouped = self.grouped([(a, b) for a, b, same in tokens if same])
+        for word, (a, b, same) in zip(new, tokens):
+            groups, links = next(grouped) if same else ("", [])
+            self.known[word] = Aligned(groups, links, len(a), len(b), same)
         return [self.known[word] for word in words]
 
+    def grouped(self, words: list[tuple[list[int], list[int]]]) -> Iterator[tuple[str, list[int]]]:
+        """Groups and links of each word, from its ids on both sides, which stand for the same bytes.
+
+        All words are cut at once, as if they were one text: both sides end together at the end of each word.
+        """
+        (a, a_ends, a_words), (b, b_ends, b_words) = (
+            (ids, np.cumsum(np.array(sizes)[ids]), np.cumsum([len(word[side]) for word in words], dtype=np.int64))
+            for side, sizes in enumerate(self.sizes)
+            for ids in [np.fromiter(chain.from_iterable(word[side] for word in words), np.int64)]
+        )
+        place = np.searchsorted(b_ends, a_ends)
+        a_last = b_ends[place] == a_ends
+        b_last = np.zeros(len(b), bool)
+        b_last[place[a_last]] = True
+        # Tokens of each side up to the end of every group, and the group of each token.
+        a_until, b_until = np.flatnonzero(a_last) + 1, np.flatnonzero(b_last) + 1
+        a_group, b_group = np.cumsum(a_last) - a_last, np.cumsum(b_last) - b_last
+        listed = np.empty(len(a) + len(b), object)
+        listed[np.arange(len(a)) + np.concatenate([[0], b_until])[a_group]] = self.listed[0][a + a_last * len(self.sizes[0])]
+        listed[np.arange(len(b)) + a_until[b_group]] = self.listed[1][b + b_last * len(self.sizes[1])]
+        listed, links = listed.tolist(), (a[a_last] << 32 | b[b_last]).tolist()
+        text, link = 0, 0
+        for text_end, link_end in zip((a_words + b_words).tolist(), np.searchsorted(a_until, a_words, "right").tolist()):
+            yield "".join(listed[text:text_end])[:-1], links[link:link_end]
+            text, link = text_end, link_end
+
 
 def _byte_level(tokenizer: Tokenizer) -> list[bytes]:
     """The bytes of every id of a byte-level vocabulary, in which one character stands for each byte.

@@ -83,6 +83,20 @@ def test_fragments_join_in_any_order():
     assert text_of(whole).count(";") == len(set(a) & set(b)) - 1
 
 
+def test_words_are_cut_into_groups_all_at_once():
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as a, open(tokenizer_file("piece_bpe_32k.model"), "rb") as b:
+        aligner = Aligner(a.read(), b.read())
+    words = [f" {k * k}x{k:x}" for k in range(3_000)] + [" warehouse", ".", " über", " 温度", " unglaublich"]
+    profile = cProfile.Profile()
+    aligned = profile.runcall(aligner.align, words)
+    for word, (a, b, same) in zip(aligned, aligner.tokens(words), strict=True):
+        a_ends, b_ends = aligner.ends(a, b)
+        fragment, links = fragment_of(a, a_ends, b, b_ends)
+        assert same and word == (text_of(fragment), links, len(a), len(b), True)
+    assert aligner.align([]) == []
+    assert not any("fragment_of" in str(call.code) for call in profile.getstats())
+
+
 def plain_alignment(aligner, texts):
     found, often = [], Counter()
     for text in texts:
