@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorstream.llm.buckets import between_groups, shared_buckets
@@ -80,15 +80,15 @@ def drop_repeated_lines(documents: DataFrame, percent: int = 80) -> DataFrame:
 
 def _similar_groups(lines: DataFrame, percent: int) -> DataFrame:
     """The groups, as ``node, component``, of different lines that similarity joins."""
-    lines = materialize(lines.select("line_id", "line").distinct(), "lines")
-    bands = materialize(lines.mapInArrow(_sign, "node long, size long, bands array<long>, parity array<long>"), "bands")
-    members = shared_buckets(bands.select("node", F.explode("bands").alias("band")))
-    wanted = materialize(members.select(F.col("node").alias("line_id")).distinct(), "lines")
-    texts = materialize(lines.join(wanted, "line_id", "left_semi"), "lines")
+    lines = lines.select("line_id", "line").distinct().mapInArrow(_sign, "node long, line string, size long, bands array<long>, parity array<long>")
+    lines = materialize(lines, "lines")
+    members = shared_buckets(lines.select("node", F.explode("bands").alias("band")))
+    wanted = materialize(members.select("node").distinct(), "lines")
+    texts = materialize(lines.drop("bands").join(wanted, "node", "left_semi"), "lines")
 
     pivots = members.where("node <> pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
     first = materialize(_confirmed(pivots, texts, percent), "pairs")
-    rest = materialize(_between_groups(members, connected_components(first), bands, percent), "pairs")
+    rest = materialize(_between_groups(members, connected_components(first), lines.drop("line"), percent), "pairs")
     return connected_components(first.unionByName(materialize(_confirmed(rest, texts, percent), "pairs")))
 
 
@@ -99,19 +99,24 @@ def _between_groups(members: DataFrame, groups: DataFrame, bands: DataFrame, per
     """
     placed = materialize(between_groups(members, groups).join(bands, "node"), "buckets")
     left, right = (placed.select("band", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "group_id", "size", "bands", "parity"))) for side in "ab")
+    first = F.array_intersect("bands_a", "bands_b")[0] == left.band
+    pairs = left.join(right, (left.band == right.band) & (F.col("group_id_a") < F.col("group_id_b")) & _can_be_similar(percent) & first)
+    return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+
+
+def _can_be_similar(percent: int) -> Column:
+    """Whether sizes and parities of two shingle sets, ``a`` and ``b``, allow that they are similar."""
     sizes = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
     a, b = F.col("parity_a"), F.col("parity_b")
     differing = sum((F.bit_count(a[i].bitwiseXOR(b[i])) for i in range((1 << PARITY_BITS) // 64)), F.lit(0)).cast("long")
-    parity = differing * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)
-    first = F.array_intersect("bands_a", "bands_b")[0] == left.band
-    pairs = left.join(right, (left.band == right.band) & (F.col("group_id_a") < F.col("group_id_b")) & sizes & parity & first)
-    return pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+    return sizes & (differing * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs whose lines are similar enough on their full shingle sets."""
     for side in ("a", "b"):
-        pairs = pairs.join(texts.select(F.col("line_id").alias(side), F.col("line").alias(f"line_{side}")), side)
+        pairs = pairs.join(texts.select(F.col("node").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("line", "size", "parity"))), side)
+    pairs = pairs.where(_can_be_similar(percent)).select("a", "b", "line_a", "line_b")
     return pairs.mapInArrow(_confirm(percent), "a long, b long")
 
 
@@ -158,7 +163,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         odd = (np.bincount(bits, minlength=len(lines) << PARITY_BITS) & 1).astype(np.uint8)
         parity = np.packbits(odd.reshape(len(lines), -1), axis=1).view(np.uint64)
         sizes = pa.array(np.bincount(owner, minlength=len(lines)), pa.int64())
-        yield pa.RecordBatch.from_arrays([part.column("line_id"), sizes, _lists(keys), _lists(parity)], ["node", "size", "bands", "parity"])
+        columns = {"node": part.column("line_id"), "line": part.column("line"), "size": sizes, "bands": _lists(keys), "parity": _lists(parity)}
+        yield pa.RecordBatch.from_pydict(columns)
 
 
 def _lists(rows: np.ndarray) -> pa.Array:
